@@ -161,5 +161,18 @@ def rebuild_from_batch(feed: DataFrame, collections: DataFrame, collection: str,
     return state.select(*RECORD_COLUMNS)
 
 
+def state_as_of(feed: DataFrame, deletes: DataFrame, collections: DataFrame, batch_no: int) -> DataFrame:
+    """Collection state right after write number ``batch_no``: requests with batch_no <= it.
+
+    Settings fixed by the feed (a missing ``dim``) still come from the whole
+    feed, so a replay judges requests exactly as the full ingest does.
+    """
+    info = collection_info(feed, collections)
+    upto = feed.where(F.col("batch_no") <= F.lit(batch_no))
+    requests = with_ids(check_feed(upto, info).where(F.col("reason").isNull()))
+    acting = valid_deletes(deletes.where(F.col("batch_no") <= F.lit(batch_no)), collections)
+    return apply_deletes(latest_versions(requests), acting).select(*RECORD_COLUMNS)
+
+
 def default_embedder() -> HashingEmbedder:
     return HashingEmbedder(32)

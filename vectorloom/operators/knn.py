@@ -32,14 +32,19 @@ from vectorloom.session import sized_broadcast
 QUESTION_BLOCK_ROWS = 1024
 VECTOR_BLOCK_ROWS = 4096
 
-_PARTIAL = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("collection", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("k", T.IntegerType()),
-])
-_PARTIAL_VEC = T.StructType(_PARTIAL.fields + [T.StructField("vec", T.ArrayType(T.FloatType()))])
+
+
+def _partial_schema(key_type: T.DataType, with_vectors: bool) -> T.StructType:
+    fields = [
+        T.StructField("query_id", key_type),
+        T.StructField("collection", T.StringType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("distance", T.DoubleType()),
+        T.StructField("k", T.IntegerType()),
+    ]
+    if with_vectors:
+        fields.append(T.StructField("vec", T.ArrayType(T.FloatType())))
+    return T.StructType(fields)
 
 
 def _stack(values) -> np.ndarray:
@@ -49,10 +54,14 @@ def _stack(values) -> np.ndarray:
 
 
 def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool) -> pd.DataFrame:
-    """k best stored vectors of one vector block for each question of one question block."""
+    """k best stored vectors of one vector block for each question of one question block.
+
+    With a ``radius`` column on the questions, every vector within that
+    distance (under the question's metric) is kept instead, k is ignored.
+    """
     cols = ["query_id", "collection", "id", "distance", "k"] + (["vec"] if with_vectors else [])
     if qdf.empty or cdf.empty:
-        return pd.DataFrame({c: [] for c in cols})
+        return _frame(qdf, [], [], [], [], [], [], with_vectors)
     Q = _stack(qdf["qvec"].values)
     X = _stack(cdf["vec"].values)
     ids = cdf["id"].to_numpy(dtype=object)
@@ -66,6 +75,7 @@ def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool) -> pd.
     position = {v: j for j, v in enumerate(ids)} if self_ids is not None else None
     squared = qdf["metric"].to_numpy(dtype=object) == "l2_squared"
     ks = qdf["k"].to_numpy()
+    radius = qdf["radius"].to_numpy(dtype=np.float64) if "radius" in qdf else None
     qids = qdf["query_id"].to_numpy()
     qcoll = qdf["collection"].to_numpy(dtype=object)
     out_c = []
@@ -80,14 +90,24 @@ def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool) -> pd.
                 row = row.copy()
                 row[j] = np.inf
                 available -= 1
-        kk = int(min(ks[i], available))
-        if kk <= 0:
-            continue
-        kth = np.partition(row, kk - 1)[kk - 1]
-        cand = np.nonzero(row <= kth + tol[i])[0]
-        diff = X[cand] - Q[i]
-        exact = (diff * diff).sum(axis=1)
-        best = sorted(zip(exact.tolist(), ids[cand].tolist(), cand.tolist()))[:kk]
+        if radius is not None:
+            limit = radius[i] if squared[i] else radius[i] * radius[i]
+            cand = np.nonzero(row <= limit + tol[i])[0]
+            diff = X[cand] - Q[i]
+            exact = (diff * diff).sum(axis=1)
+            keep = exact <= limit if squared[i] else np.sqrt(exact) <= radius[i]
+            if self_ids is not None and self_ids[i] is not None:
+                keep &= ids[cand] != self_ids[i]
+            best = list(zip(exact[keep].tolist(), ids[cand][keep].tolist(), cand[keep].tolist()))
+        else:
+            kk = int(min(ks[i], available))
+            if kk <= 0:
+                continue
+            kth = np.partition(row, kk - 1)[kk - 1]
+            cand = np.nonzero(row <= kth + tol[i])[0]
+            diff = X[cand] - Q[i]
+            exact = (diff * diff).sum(axis=1)
+            best = sorted(zip(exact.tolist(), ids[cand].tolist(), cand.tolist()))[:kk]
         for sq, cid, j in best:
             out_q.append(qids[i])
             out_c.append(qcoll[i])
@@ -96,10 +116,22 @@ def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool) -> pd.
             out_k.append(ks[i])
             if with_vectors:
                 out_v.append(np.asarray(cdf["vec"].iat[j], dtype=np.float32))
-    data = {"query_id": out_q, "collection": out_c, "id": out_id, "distance": out_d, "k": out_k}
+    return _frame(qdf, out_q, out_c, out_id, out_d, out_k, out_v, with_vectors)
+
+
+def _frame(qdf, out_q, out_c, out_id, out_d, out_k, out_v, with_vectors) -> pd.DataFrame:
+    """Typed result frame (untyped empty frames do not convert to Arrow)."""
+    key_dtype = qdf["query_id"].dtype if "query_id" in qdf else object
+    data = {
+        "query_id": pd.Series(out_q, dtype=key_dtype),
+        "collection": pd.Series(out_c, dtype=object),
+        "id": pd.Series(out_id, dtype=object),
+        "distance": pd.Series(out_d, dtype=np.float64),
+        "k": pd.Series(out_k, dtype=np.int32),
+    }
     if with_vectors:
-        data["vec"] = out_v
-    return pd.DataFrame(data, columns=cols)
+        data["vec"] = pd.Series(out_v, dtype=object)
+    return pd.DataFrame(data)
 
 
 def nearest(
@@ -111,12 +143,18 @@ def nearest(
 ) -> DataFrame:
     """Top-k stored vectors per question.
 
-    questions: ``query_id long, collection, grp, qvec array<float>, k int, metric string``
-    and optionally ``self_id string`` (that id is never its own neighbour).
+    questions: ``query_id, collection, grp, qvec array<float>, k int, metric string``
+    and optionally ``self_id string`` (that id is never its own neighbour) and
+    ``radius double`` (range search: every vector within it, unranked by k).
+    A question may have several rows, one per candidate group (e.g. one per
+    probed cell); answers are merged per ``query_id``.
     vectors: ``grp, id string, vec array<float>``; ids unique within a group.
     Returns ``query_id, collection, rank, id, distance`` (+ ``vec`` when ``with_vectors``);
     a question gets min(k, candidates) rows, none when k <= 0.
     """
+    ranged = "radius" in questions.columns
+    if ranged:
+        questions = questions.withColumn("k", F.lit(2**31 - 1))
     questions = questions.where(F.col("k") > 0)
     q_counts = questions.groupBy("grp").agg(F.count(F.lit(1)).alias("nq"))
     v_counts = vectors.groupBy("grp").agg(F.count(F.lit(1)).alias("nv"))
@@ -129,6 +167,7 @@ def nearest(
     )
     has_self = "self_id" in questions.columns
     q_cols = ["grp", "query_id", "collection", "qvec", "k", "metric"] + (["self_id"] if has_self else [])
+    q_cols += ["radius"] if ranged else []
     qb = (
         questions.select(*q_cols)
         .join(blocks, "grp")
@@ -143,7 +182,7 @@ def nearest(
         .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.col("nqb") - 1)))
         .drop("nqb", "nvb")
     )
-    schema = _PARTIAL_VEC if with_vectors else _PARTIAL
+    schema = _partial_schema(questions.schema["query_id"].dataType, with_vectors)
 
     def kernel(qdf: pd.DataFrame, vdf: pd.DataFrame) -> pd.DataFrame:
         return top_k_block(qdf, vdf, with_vectors)
@@ -154,8 +193,5 @@ def nearest(
         .applyInPandas(kernel, schema)
     )
     order = Window.partitionBy("query_id").orderBy("distance", "id")
-    return (
-        partial.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= F.col("k"))
-        .drop("k")
-    )
+    ranked = partial.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= F.col("k")).drop("k")

@@ -85,3 +85,16 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written table, not
+    from the start) and guarantees that expensive or non-repeatable columns,
+    such as embeddings, are computed exactly once.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"tables/{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
