@@ -9,7 +9,9 @@ from vectorloom.functions.embedder import embed_column
 from vectorloom.operators.ingest import assigned_ids, default_embedder, rebuild_from_batch, state_as_of
 from vectorloom.sources.store import check_name
 from vectorloom.operators.validate import check_feed, invalid_requests
+from vectorloom.plans.resumable import ResumableIngest
 from vectorloom.plans.workspace import Workspace
+from vectorloom.session import new_run_dir
 
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +121,17 @@ def collection_as_of_batch(spark: SparkSession, data_dir: str, batch_no: int | N
     state = state_as_of(feed, ws.inputs.delete_requests, ws.inputs.collections, batch_no)
     ws.store.write(state, ws.writable_names)
     return ws.store.open_all(ws.writable_names)
+
+
+def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch ingest stopped after its first write batch, then restarted to the end.
+
+    The restarted run reuses the committed per-batch state and the ids assigned
+    before the stop; the result equals an uninterrupted ingest.
+    """
+    ws = Workspace(spark, data_dir)
+    work = new_run_dir(spark, "resumable-ingest")
+    args = (spark, ws.inputs.doc_feed, ws.inputs.delete_requests, ws.inputs.collections, ws.store_root, work)
+    ResumableIngest(*args).run(stop_after=1)
+    ResumableIngest(*args).run()
+    return ws.store.open_all(ws.writable_names)
