@@ -204,3 +204,125 @@ def mmr(qvec, cands: list[tuple[str, object]], k: int, lam: float) -> list[str]:
         top = max(scores.values())
         picked.append(min(i for i, s in scores.items() if s >= top - 1e-12))
     return [cands[i][0] for i in picked]
+
+
+def simulate(data_dir, kinds=("ids", "filter", "all"), upto=None):
+    """Replay the feed literally, write batch by write batch.
+
+    Within batch b: every valid upsert of b in pos order, then every valid
+    delete of b in req_id order.  Returns (state rows keyed by
+    (collection, key), removed count per req_id).
+    """
+    colls = load(data_dir, "collections")
+    feed = load(data_dir, "doc_feed")
+    deletes = load(data_dir, "delete_requests")
+    checked = feed_reasons(feed, colls)
+    valid = checked[checked.reason.isna()].drop_duplicates(["batch_no", "pos"])
+    listed = set(colls.collection)
+    dels = [d for d in deletes.itertuples(index=False)]
+    batches = sorted(set(valid.batch_no) | {d.batch_no for d in dels})
+    live: dict = {}
+    removed = {d.req_id: 0 for d in dels}
+    for b in batches:
+        if upto is not None and b > upto:
+            break
+        for row in valid[valid.batch_no == b].sort_values("pos").itertuples(index=False):
+            key = row.doc_key if row.doc_key is not None else ("auto", row.batch_no, row.pos)
+            live[(row.collection, key)] = row
+        for d in sorted((d for d in dels if d.batch_no == b), key=lambda d: d.req_id):
+            if delete_reason(d, listed) is not None or d.kind not in kinds:
+                continue
+            for (coll, key), row in list(live.items()):
+                if coll != d.collection:
+                    continue
+                meta = parse_obj(row.metadata) if row.metadata is not None else {}
+                hit = (d.kind == "all"
+                       or (d.kind == "ids" and not isinstance(key, tuple) and key in list(d.doc_keys))
+                       or (d.kind == "filter" and matches(meta, parse_obj(d.filter))))
+                if hit:
+                    del live[(coll, key)]
+                    removed[d.req_id] += 1
+    return live, removed
+
+
+SEARCH_TYPES = ("similarity", "mmr", "filter")
+SEARCH_KEYS = {"k", "ef_search", "fetch_k", "lambda_mult", "filter", "num_threads"}
+
+
+def _raw_obj(text):
+    if text is None:
+        return None, False
+    obj = parse_obj(text)
+    return obj, obj is None
+
+
+def resolve(data_dir) -> dict:
+    """Effective settings per text question: query_id -> dict."""
+    qt = load(data_dir, "query_texts")
+    rc = load(data_dir, "retriever_configs")
+    colls = load(data_dir, "collections")
+    saved = {r.retriever_id: r for r in rc.itertuples(index=False)}
+    listed = {c.collection: c for c in colls.itertuples(index=False)}
+    out = {}
+    for q in qt.itertuples(index=False):
+        rid = None if pd.isna(q.retriever_id) else int(q.retriever_id)
+        r = saved.get(rid)
+        if rid is None:
+            st, coll, kw_text, rk = "similarity", q.collection, None, None
+        elif r is None:
+            st, coll, kw_text, rk = None, None, None, None
+        else:
+            st, coll, kw_text, rk = r.search_type, r.collection, r.search_kwargs, r.k
+        opts, opts_bad = _raw_obj(q.options)
+        kw, kw_bad = _raw_obj(kw_text)
+        opts, kw = opts or {}, kw or {}
+        bad_keys = opts_bad or kw_bad or bool(set(opts) - SEARCH_KEYS) or bool(set(kw) - SEARCH_KEYS)
+
+        def pick(key, *sources):
+            for s in sources:
+                if s.get(key) is not None:
+                    return s[key]
+            return None
+
+        k = q.k if not pd.isna(q.k) else (kw.get("k") if kw.get("k") is not None else (
+            rk if rk is not None and not pd.isna(rk) else 4))
+        k = int(k)
+        c = listed.get(coll)
+        sp = parse_obj(c.search_params) if c is not None and c.search_params is not None else None
+        ef = pick("ef_search", opts, kw)
+        if ef is None and sp and isinstance(sp.get("ef_search"), int):
+            ef = sp["ef_search"]
+        if ef is None:
+            ef = max(10, k)
+        ef = max(int(ef), k)
+        fetch_k = pick("fetch_k", opts, kw)
+        fetch_k = 20 if fetch_k is None else int(fetch_k)
+        lam = pick("lambda_mult", opts, kw)
+        lam = 0.5 if lam is None else float(lam)
+        filt = pick("filter", opts, kw)
+        if rid is not None and r is None:
+            reason = "unknown_retriever"
+        elif st not in SEARCH_TYPES:
+            reason = "bad_search_type"
+        elif coll not in listed:
+            reason = "unknown_collection"
+        elif bad_keys:
+            reason = "bad_options"
+        elif not 0 <= lam <= 1:
+            reason = "bad_lambda"
+        elif (filt is not None and not isinstance(filt, dict)) or (st == "filter" and filt is None):
+            reason = "bad_filter"
+        elif st != "filter" and q.query_text is None:
+            reason = "null_text"
+        else:
+            reason = None
+        out[q.query_id] = dict(collection=coll, search_type=st, k=k, ef_search=ef, fetch_k=fetch_k,
+                               lambda_mult=lam, filter=filt, valid=reason is None, reason=reason,
+                               query_text=q.query_text)
+    return out
+
+
+def first_matching(st: pd.DataFrame, coll: str, filt: dict, k: int) -> list:
+    rows = st[st.collection == coll].sort_values(["batch_no", "pos"])
+    hits = [r for r in rows.itertuples(index=False) if matches(parse_obj(r.metadata), filt)]
+    return hits[:max(k, 0)]

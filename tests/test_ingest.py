@@ -49,3 +49,134 @@ def test_assign_ids_rules(spark, sf001):
     assert not set(fresh.id) & set(feed.doc_key.dropna())
     again = ingest_jobs.assign_ids(spark, sf001).toPandas()
     assert dict(zip(zip(got.batch_no, got.pos), got.id)) == dict(zip(zip(again.batch_no, again.pos), again.id))
+
+
+def _state_keys_from_sim(live) -> set:
+    return {(coll, row.batch_no, row.pos) for (coll, _), row in live.items()}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_state_equals_literal_replay(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    live, _ = model.simulate(data_dir)
+    got = ingest_jobs.collection_state(spark, data_dir).toPandas()
+    assert _keys(got) == _state_keys_from_sim(live)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_delete_report_counts_match_replay(spark, which, request):
+    from vectorloom.plans import report_jobs
+
+    data_dir = request.getfixturevalue(which)
+    _, removed = model.simulate(data_dir)
+    got = report_jobs.delete_report(spark, data_dir).toPandas()
+    deletes = model.load(data_dir, "delete_requests")
+    listed = set(model.load(data_dir, "collections").collection)
+    reasons = {d.req_id: model.delete_reason(d, listed) for d in deletes.itertuples(index=False)}
+    assert len(got) == len(deletes)
+    for row in got.itertuples(index=False):
+        assert row.reason == reasons[row.req_id]
+        assert row.valid == (reasons[row.req_id] is None)
+        assert row.removed == removed[row.req_id], row.req_id
+
+
+@pytest.mark.parametrize("kind", ["ids", "filter", "all"])
+def test_single_delete_kind(spark, sf001, kind):
+    job = {"ids": ingest_jobs.delete_by_ids, "filter": ingest_jobs.delete_by_filter, "all": ingest_jobs.delete_all}
+    got = job[kind](spark, sf001).toPandas()
+    live, _ = model.simulate(sf001, kinds=(kind,))
+    assert _keys(got) == _state_keys_from_sim(live)
+
+
+def test_as_of_batch_follows_replay(spark, sf001):
+    feed = model.load(sf001, "doc_feed")
+    first = int(feed.batch_no.min())
+    got = ingest_jobs.collection_as_of_batch(spark, sf001).toPandas()
+    live, _ = model.simulate(sf001, upto=first)
+    assert _keys(got) == _state_keys_from_sim(live)
+
+
+def test_resume_after_stop_equals_uninterrupted(spark, sf001):
+    got = ingest_jobs.ingest_resume_after_stop(spark, sf001).toPandas()
+    want = ingest_jobs.collection_state(spark, sf001).toPandas()
+    assert _keys(got) == _keys(want)
+    assert dict(zip(zip(got.batch_no, got.pos), got.id)) == dict(zip(zip(want.batch_no, want.pos), want.id))
+
+
+def test_rebuild_collection_uses_one_load(spark, sf001):
+    got = ingest_jobs.rebuild_collection(spark, sf001).toPandas()
+    feed = model.load(sf001, "doc_feed")
+    colls = model.load(sf001, "collections")
+    b = feed[feed.collection == "support_kb"].batch_no.max()
+    checked = model.feed_reasons(feed, colls)
+    load = checked[(checked.collection == "support_kb") & (checked.batch_no == b) & checked.reason.isna()]
+    load = load.drop_duplicates(["batch_no", "pos"])
+    keyed = load[load.doc_key.notna()].sort_values("pos").drop_duplicates("doc_key", keep="last")
+    want = {(r.collection, r.batch_no, r.pos) for r in keyed.itertuples()} | {
+        (r.collection, r.batch_no, r.pos) for r in load[load.doc_key.isna()].itertuples()}
+    assert _keys(got) == want
+
+
+def test_drop_leaves_others_and_empties_target(spark, sf001):
+    got = ingest_jobs.collection_drop(spark, sf001).toPandas()
+    want = ingest_jobs.collection_state(spark, sf001).toPandas()
+    want = want[want.collection != "scratch-01"]
+    assert "scratch-01" not in set(got.collection)
+    assert _keys(got) == _keys(want)
+
+
+def test_feed_reports(spark, sf001):
+    from vectorloom.plans import report_jobs
+
+    feed = model.load(sf001, "doc_feed")
+    colls = model.load(sf001, "collections")
+    checked = model.feed_reasons(feed, colls)
+    distinct = checked.drop_duplicates(["batch_no", "pos"])
+
+    stats = report_jobs.collection_stats(spark, sf001).toPandas().set_index("collection")
+    live, _ = model.simulate(sf001)
+    dims = model.dims(feed, colls)
+    for name in colls.collection:
+        rows = distinct[distinct.collection == name]
+        assert stats.loc[name, "n_valid"] == rows.reason.isna().sum()
+        assert stats.loc[name, "n_rejected"] == rows.reason.notna().sum()
+        assert stats.loc[name, "n_records"] == sum(1 for (c, _) in live if c == name)
+        want_dim = dims.get(name)
+        assert (pd.isna(stats.loc[name, "dim"]) and want_dim is None) or stats.loc[name, "dim"] == want_dim
+
+    quality = report_jobs.feed_quality_by_batch(spark, sf001).toPandas()
+    first_at = feed.groupby("batch_no").received_at.min()
+    for row in quality.itertuples(index=False):
+        rows = feed[(feed.batch_no == row.batch_no) & (feed.collection == row.collection)]
+        reqs = distinct[(distinct.batch_no == row.batch_no) & (distinct.collection == row.collection)]
+        later = first_at[first_at.index > row.batch_no]
+        assert row.n_rows == len(rows)
+        assert row.n_redelivered == len(rows) - len(reqs)
+        assert row.n_valid == reqs.reason.isna().sum()
+        assert row.n_auto_id == (reqs.reason.isna() & reqs.doc_key.isna()).sum()
+        assert row.n_late == (0 if later.empty else (reqs.received_at > later.min()).sum())
+
+    conflicts = report_jobs.batch_id_conflicts(spark, sf001).toPandas()
+    valid = distinct[distinct.reason.isna() & distinct.doc_key.notna()]
+    groups = valid.groupby(["collection", "batch_no", "doc_key"])
+    want = {key: (len(g), g.pos.max()) for key, g in groups if len(g) >= 2}
+    assert {(r.collection, r.batch_no, r.doc_key): (r.n_requests, r.winning_pos)
+            for r in conflicts.itertuples(index=False)} == want
+
+
+def test_metadata_profile(spark, sf001):
+    from vectorloom.plans import report_jobs
+
+    got = report_jobs.metadata_schema_profile(spark, sf001).toPandas()
+    live, _ = model.simulate(sf001)
+    counts: dict = {}
+    for (coll, _), row in live.items():
+        raw = row.metadata or "{}"
+        meta = model.json.loads(raw, parse_int=lambda s: ("integer", int(s)), parse_float=lambda s: ("number", float(s)))
+        for key, value in meta.items():
+            if isinstance(value, tuple):
+                kind = value[0]
+            else:
+                kind = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}[type(value)]
+            counts[(coll, key, kind)] = counts.get((coll, key, kind), 0) + 1
+    assert {(r.collection, r.key, r.json_type): r.n_records for r in got.itertuples(index=False)} == counts

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vectorloom.functions.embedder import HashingEmbedder, embed_column
 from vectorloom.functions.metadata import canonical_json, match_filters
 from vectorloom.operators.validate import check_deletes, check_feed, collection_info
-from vectorloom.session import sized_broadcast
+from vectorloom.session import materialize, sized_broadcast
 from vectorloom.sources.schemas import RECORD_COLUMNS
 
 
@@ -45,9 +45,13 @@ def with_ids(requests: DataFrame) -> DataFrame:
     )
 
 
-def valid_requests(feed: DataFrame, collections: DataFrame, check_vectors: bool = True) -> DataFrame:
-    """Valid upsert requests with ids; exact redeliveries are still present."""
-    info = collection_info(feed, collections)
+def valid_requests(feed: DataFrame, collections: DataFrame, check_vectors: bool = True,
+                   info: DataFrame | None = None) -> DataFrame:
+    """Valid upsert requests with ids; exact redeliveries are still present.
+
+    ``info`` (``validate.collection_info``) may be passed when already computed.
+    """
+    info = collection_info(feed, collections) if info is None else info
     checked = check_feed(feed, info, check_vectors=check_vectors)
     return with_ids(checked.where(F.col("reason").isNull()))
 
@@ -130,6 +134,7 @@ def collection_state(
     collections: DataFrame,
     delete_kinds=("ids", "filter", "all"),
     embedder=None,
+    info: DataFrame | None = None,
 ) -> DataFrame:
     """Current records of every collection (lazy; write it with the store).
 
@@ -137,8 +142,11 @@ def collection_state(
     ``embedder`` factory the feed's vectors are ignored and each surviving
     record is embedded from its text exactly once.
     """
-    requests = valid_requests(feed, collections, check_vectors=embedder is None)
-    state = apply_deletes(latest_versions(requests), valid_deletes(deletes, collections, delete_kinds))
+    requests = valid_requests(feed, collections, check_vectors=embedder is None, info=info)
+    # The winners are read by every delete kind and by the final anti-join:
+    # write them once (this also cuts the lineage back to the raw feed).
+    winners = materialize(latest_versions(requests), "latest-versions")
+    state = apply_deletes(winners, valid_deletes(deletes, collections, delete_kinds))
     if embedder is not None:
         state = state.withColumn("embedding", embed_column(F.col("text"), embedder))
     return state.select(*RECORD_COLUMNS)

@@ -43,7 +43,7 @@ class Workspace:
         collection, and return the records read back from the snapshots."""
         state = collection_state(
             self.inputs.doc_feed, self.inputs.delete_requests, self.inputs.collections,
-            delete_kinds=delete_kinds, embedder=embedder,
+            delete_kinds=delete_kinds, embedder=embedder, info=self.info,
         )
         self.store.write(state, self.writable_names)
         return self.store.open_all(self.writable_names)
@@ -56,6 +56,10 @@ class Workspace:
     @cached_property
     def text_records(self) -> DataFrame:
         """Committed current records with vectors embedded from their texts."""
-        ws = Workspace(self.spark, "", self.store_root + "-text")
-        ws.inputs = self.inputs
-        return ws.ingest(embedder=default_embedder)
+        state = collection_state(
+            self.inputs.doc_feed, self.inputs.delete_requests, self.inputs.collections,
+            embedder=default_embedder, info=self.info,
+        )
+        store = CollectionStore(self.spark, self.store_root + "-text")
+        store.write(state, self.writable_names)
+        return store.open_all(self.writable_names)
