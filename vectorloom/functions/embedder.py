@@ -81,13 +81,13 @@ def embed_column(text: Column, factory: Callable[[], object] = HashingEmbedder,
     def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         embedder = _instance(factory)
         for texts in batches:
-            present = texts.notna()
-            out = pd.Series([None] * len(texts), dtype=object)
-            if present.any():
-                vectors = embed_batch(embedder, texts[present].tolist(), query_side)
-                out[present.to_numpy()] = pd.Series(
-                    [np.asarray(v, dtype=np.float32) for v in vectors], dtype=object
-                ).to_numpy()
-            yield out
+            values = texts.tolist()
+            where = [i for i, t in enumerate(values) if t is not None]
+            out: list = [None] * len(values)
+            if where:
+                vectors = embed_batch(embedder, [values[i] for i in where], query_side)
+                for i, v in zip(where, vectors):
+                    out[i] = np.asarray(v, dtype=np.float32)
+            yield pd.Series(out, dtype=object)
 
     return _embed(text)
