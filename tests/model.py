@@ -326,3 +326,16 @@ def first_matching(st: pd.DataFrame, coll: str, filt: dict, k: int) -> list:
     rows = st[st.collection == coll].sort_values(["batch_no", "pos"])
     hits = [r for r in rows.itertuples(index=False) if matches(parse_obj(r.metadata), filt)]
     return hits[:max(k, 0)]
+
+
+def check_ranked(got_ids: list, qvec, pool: pd.DataFrame, k: int, squared: bool, tol: float = 1e-12) -> None:
+    """Assert ``got_ids`` is a valid top-k of ``pool`` when distances within ``tol`` count as equal."""
+    every = ranked(qvec, pool, 10**9, squared)
+    dist = {c: d for d, c in every}
+    assert len(got_ids) == min(max(k, 0), len(every))
+    assert len(set(got_ids)) == len(got_ids)
+    ds = [dist[c] for c in got_ids]
+    assert all(b >= a - tol for a, b in zip(ds, ds[1:]))
+    if ds:
+        rest = [d for c, d in dist.items() if c not in set(got_ids)]
+        assert all(d >= ds[-1] - tol for d in rest)

@@ -156,13 +156,14 @@ def rebuild_from_batch(feed: DataFrame, collections: DataFrame, collection: str,
                        embedder=None) -> DataFrame:
     """Records of one collection rebuilt from one load (one batch) of the feed alone.
 
-    Earlier records and all delete requests are ignored.  Validation still uses
-    the collection's settings from the whole feed (a missing ``dim`` is fixed by
-    the collection's lowest batch).
+    Earlier records and all delete requests are ignored.  Validation uses the
+    collection's settings from the whole feed (a missing ``dim`` is fixed by
+    the collection's lowest batch) and always checks the feed's vectors; with
+    an ``embedder`` the surviving records are then re-embedded from their text.
     """
     info = collection_info(feed, collections)
     load = feed.where((F.col("collection") == F.lit(collection)) & (F.col("batch_no") == F.lit(batch_no)))
-    checked = check_feed(load, info, check_vectors=embedder is None)
+    checked = check_feed(load, info)
     state = latest_versions(with_ids(checked.where(F.col("reason").isNull())))
     if embedder is not None:
         state = state.withColumn("embedding", embed_column(F.col("text"), embedder))
