@@ -158,6 +158,8 @@ def test_kernel_ties_self_and_radius():
     q2 = out[out.query_id == 2]
     assert list(q2.id) == ["a", "b", "c"] and list(q2.distance) == [1.0, 1.0, 4.0]
     assert (out.query_id == 3).sum() == 0
+    for chunk in (1, 2, 3):
+        pd.testing.assert_frame_equal(top_k_block(qdf, cdf, False, chunk_rows=chunk), out)
     radius = qdf.assign(radius=[1.0, 1.0, 1.0])
     near = top_k_block(radius, cdf, False)
     assert set(near[near.query_id == 1].id) == {"a", "b", "z"}

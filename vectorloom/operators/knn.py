@@ -21,6 +21,8 @@ value is returned.  Order is (distance, id); ids compare as binary strings.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -31,6 +33,11 @@ from vectorloom.session import sized_broadcast
 
 QUESTION_BLOCK_ROWS = 1024
 VECTOR_BLOCK_ROWS = 4096
+# A group's vectors are cut into at most this many blocks (blocks grow beyond
+# VECTOR_BLOCK_ROWS for huge groups), which bounds the merge per question to
+# MAX_VECTOR_BLOCKS x k rows.  Kernels scan a block CHUNK_ROWS vectors at a time.
+MAX_VECTOR_BLOCKS = 1024
+CHUNK_ROWS = 8192
 
 
 
@@ -53,69 +60,72 @@ def _stack(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values])
 
 
-def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool) -> pd.DataFrame:
+def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chunk_rows: int = CHUNK_ROWS) -> pd.DataFrame:
     """k best stored vectors of one vector block for each question of one question block.
 
+    The block is scanned in chunks of ``chunk_rows`` vectors with a running
+    best list per question, so memory stays bounded however large the block.
     With a ``radius`` column on the questions, every vector within that
-    distance (under the question's metric) is kept instead, k is ignored.
+    distance (under the question's metric) is kept instead; k is ignored.
     """
-    cols = ["query_id", "collection", "id", "distance", "k"] + (["vec"] if with_vectors else [])
     if qdf.empty or cdf.empty:
         return _frame(qdf, [], [], [], [], [], [], with_vectors)
     Q = _stack(qdf["qvec"].values)
-    X = _stack(cdf["vec"].values)
-    ids = cdf["id"].to_numpy(dtype=object)
     qn = (Q * Q).sum(axis=1)
-    xn = (X * X).sum(axis=1)
-    approx = qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T)
-    # Bound on the rounding error of the matrix-product form; candidates within
-    # it of the k-th value are rescored with the direct formula.
-    tol = 1e-9 * (1.0 + qn + xn.max())
+    ids_all = cdf["id"].to_numpy(dtype=object)
+    vec_col = cdf["vec"].values
     self_ids = qdf["self_id"].to_numpy(dtype=object) if "self_id" in qdf else None
-    position = {v: j for j, v in enumerate(ids)} if self_ids is not None else None
     squared = qdf["metric"].to_numpy(dtype=object) == "l2_squared"
     ks = qdf["k"].to_numpy()
     radius = qdf["radius"].to_numpy(dtype=np.float64) if "radius" in qdf else None
-    qids = qdf["query_id"].to_numpy()
-    qcoll = qdf["collection"].to_numpy(dtype=object)
-    out_c = []
-    out_q, out_id, out_d, out_k, out_v = [], [], [], [], []
-    n = X.shape[0]
-    for i in range(Q.shape[0]):
-        row = approx[i]
-        available = n
-        if self_ids is not None and self_ids[i] is not None:
-            j = position.get(self_ids[i])
-            if j is not None:
-                row = row.copy()
-                row[j] = np.inf
-                available -= 1
-        if radius is not None:
-            limit = radius[i] if squared[i] else radius[i] * radius[i]
-            cand = np.nonzero(row <= limit + tol[i])[0]
-            diff = X[cand] - Q[i]
-            exact = (diff * diff).sum(axis=1)
-            keep = exact <= limit if squared[i] else np.sqrt(exact) <= radius[i]
-            if self_ids is not None and self_ids[i] is not None:
-                keep &= ids[cand] != self_ids[i]
-            best = list(zip(exact[keep].tolist(), ids[cand][keep].tolist(), cand[keep].tolist()))
-        else:
-            kk = int(min(ks[i], available))
-            if kk <= 0:
+    nq = Q.shape[0]
+    # Per question: list of (squared distance, id, row index) kept so far.
+    best: list[list] = [[] for _ in range(nq)]
+    for start in range(0, len(ids_all), chunk_rows):
+        ids = ids_all[start:start + chunk_rows]
+        X = _stack(vec_col[start:start + chunk_rows])
+        xn = (X * X).sum(axis=1)
+        approx = qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T)
+        # Bound on the rounding error of the matrix-product form; candidates
+        # within it are rescored with the direct formula.
+        tol = 1e-9 * (1.0 + qn + xn.max())
+        for i in range(nq):
+            row = approx[i]
+            if radius is not None:
+                limit = radius[i] if squared[i] else radius[i] * radius[i]
+                cand = np.nonzero(row <= limit + tol[i])[0]
+            else:
+                kk = int(min(ks[i], len(ids)))
+                if kk <= 0:
+                    continue
+                # One spare slot covers the question's own id, excluded below.
+                kk = min(kk + (1 if self_ids is not None else 0), len(ids))
+                kth = np.partition(row, kk - 1)[kk - 1]
+                cand = np.nonzero(row <= kth + tol[i])[0]
+            if len(cand) == 0:
                 continue
-            kth = np.partition(row, kk - 1)[kk - 1]
-            cand = np.nonzero(row <= kth + tol[i])[0]
             diff = X[cand] - Q[i]
             exact = (diff * diff).sum(axis=1)
-            best = sorted(zip(exact.tolist(), ids[cand].tolist(), cand.tolist()))[:kk]
-        for sq, cid, j in best:
+            found = zip(exact.tolist(), ids[cand].tolist(), (cand + start).tolist())
+            if self_ids is not None and self_ids[i] is not None:
+                found = [f for f in found if f[1] != self_ids[i]]
+            if radius is not None:
+                lim = radius[i] if squared[i] else radius[i] * radius[i]
+                best[i].extend(f for f in found if (f[0] <= lim if squared[i] else math.sqrt(f[0]) <= radius[i]))
+            else:
+                best[i] = sorted(list(best[i]) + list(found))[: int(ks[i])]
+    qids = qdf["query_id"].to_numpy()
+    qcoll = qdf["collection"].to_numpy(dtype=object)
+    out_q, out_c, out_id, out_d, out_k, out_v = [], [], [], [], [], []
+    for i in range(nq):
+        for sq, cid, j in best[i]:
             out_q.append(qids[i])
             out_c.append(qcoll[i])
             out_id.append(cid)
-            out_d.append(sq if squared[i] else float(np.sqrt(sq)))
+            out_d.append(sq if squared[i] else math.sqrt(sq))
             out_k.append(ks[i])
             if with_vectors:
-                out_v.append(np.asarray(cdf["vec"].iat[j], dtype=np.float32))
+                out_v.append(np.asarray(vec_col[j], dtype=np.float32))
     return _frame(qdf, out_q, out_c, out_id, out_d, out_k, out_v, with_vectors)
 
 
@@ -162,7 +172,7 @@ def nearest(
         q_counts.join(v_counts, "grp").select(
             "grp",
             F.ceil(F.col("nq") / question_block_rows).cast("int").alias("nqb"),
-            F.ceil(F.col("nv") / vector_block_rows).cast("int").alias("nvb"),
+            F.least(F.ceil(F.col("nv") / vector_block_rows), F.lit(MAX_VECTOR_BLOCKS)).cast("int").alias("nvb"),
         )
     )
     has_self = "self_id" in questions.columns
