@@ -84,9 +84,9 @@ def feed_quality_by_batch(feed: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
-def batch_id_conflicts(feed: DataFrame, collections: DataFrame) -> DataFrame:
+def batch_id_conflicts(feed: DataFrame, collections: DataFrame, info: DataFrame | None = None) -> DataFrame:
     """Caller ids written more than once inside one batch, and the request the upsert keeps."""
-    reqs = distinct_requests(valid_requests(feed, collections).where(F.col("doc_key").isNotNull()))
+    reqs = distinct_requests(valid_requests(feed, collections, info=info).where(F.col("doc_key").isNotNull()))
     content = F.struct("text", "metadata", "embedding")
     return (
         reqs.groupBy("collection", "batch_no", "doc_key")
@@ -99,7 +99,8 @@ def batch_id_conflicts(feed: DataFrame, collections: DataFrame) -> DataFrame:
     )
 
 
-def delete_report(feed: DataFrame, deletes: DataFrame, collections: DataFrame) -> DataFrame:
+def delete_report(feed: DataFrame, deletes: DataFrame, collections: DataFrame,
+                  info: DataFrame | None = None) -> DataFrame:
     """Per delete request: valid, reason, and how many records it removed.
 
     Each id's history is cut into versions (one per batch that wrote it).  A
@@ -111,7 +112,7 @@ def delete_report(feed: DataFrame, deletes: DataFrame, collections: DataFrame) -
     checked = check_deletes(deletes, collections)
     valid = checked.where(F.col("reason").isNull())
     per_batch = (
-        valid_requests(feed, collections)
+        valid_requests(feed, collections, info=info)
         .groupBy("collection", "id", "batch_no")
         .agg(F.max(F.struct("pos", "metadata")).alias("w"))
         .select("collection", "id", "batch_no", F.coalesce("w.metadata", F.lit("{}")).alias("metadata"))

@@ -61,6 +61,10 @@ def collection_dims(feed: DataFrame, collections: DataFrame) -> DataFrame:
     most common length among non-empty finite vectors of the collection's lowest
     batch (distinct requests; ties to the smaller length), else null.
     """
+    # Only collections without a declared dim need the feed; the settings
+    # table is small, and the IN-list is pushed down to the feed scan.
+    open_dims = [r["collection"] for r in collections.where(F.col("dim").isNull()).select("collection").collect()]
+    feed = feed.where(F.col("collection").isin(*open_dims)) if open_dims else feed.limit(0)
     low = feed.groupBy("collection").agg(F.min("batch_no").alias("low_batch"))
     lengths = (
         feed.join(F.broadcast(low), "collection")

@@ -28,19 +28,19 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records of every collection after all upserts and deletes, as committed snapshots."""
-    return Workspace(spark, data_dir).records
+    return Workspace(spark, data_dir, reuse=False).records
 
 
 def collection_open(spark: SparkSession, data_dir: str, name: str = "support_kb") -> DataFrame:
     """Open one collection: its newest committed snapshot, or an empty typed table."""
     ws = Workspace(spark, data_dir)
-    ws.records  # commit the snapshots first
-    return ws.store.open(name)
+    ws.records  # commit (or find) the snapshots first
+    return ws.records_store.open(name)
 
 
 def collection_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every collection as a new snapshot, then read the snapshots back."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, reuse=False)
     ws.records
     # Saving again without changes gives a second identical snapshot.
     again = ws.store.open_all(ws.writable_names)
@@ -50,7 +50,7 @@ def collection_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_with_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest with each record's vector embedded from its text (the feed's vectors are ignored)."""
-    return Workspace(spark, data_dir).text_records
+    return Workspace(spark, data_dir, reuse=False).text_records
 
 
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def delete_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_drop(spark: SparkSession, data_dir: str, name: str = "scratch-01") -> DataFrame:
     """Drop one collection; return the records of every other collection, unchanged."""
     check_name(name)
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, reuse=False)
     ws.records
     ws.store.drop(name)
     others = [n for n in ws.writable_names if n != name]
@@ -101,7 +101,7 @@ def rebuild_collection(spark: SparkSession, data_dir: str, name: str = "support_
     ``batch_no`` defaults to the collection's latest batch in the feed.
     """
     check_name(name)
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, reuse=False)
     feed = ws.inputs.doc_feed
     if batch_no is None:
         latest = feed.where(F.col("collection") == F.lit(name)).agg(F.max("batch_no")).first()[0]

@@ -37,10 +37,10 @@ def feed_quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caller ids written more than once inside one batch, and which request wins."""
     ws = Workspace(spark, data_dir)
-    return reports.batch_id_conflicts(ws.inputs.doc_feed, ws.inputs.collections)
+    return reports.batch_id_conflicts(ws.inputs.doc_feed, ws.inputs.collections, ws.info)
 
 
 def delete_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delete request: valid, reason, and how many records it removed."""
     ws = Workspace(spark, data_dir)
-    return reports.delete_report(ws.inputs.doc_feed, ws.inputs.delete_requests, ws.inputs.collections)
+    return reports.delete_report(ws.inputs.doc_feed, ws.inputs.delete_requests, ws.inputs.collections, ws.info)

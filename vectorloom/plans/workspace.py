@@ -14,23 +14,80 @@ from vectorloom.sources.store import CollectionStore
 from vectorloom.sources.tables import Inputs
 
 
+# Committed snapshots of this session, keyed by the fingerprint of the input
+# files they were ingested from: (app id, variant, fingerprint) -> store root.
+_COMMITTED: dict[tuple, str] = {}
+_INFO: dict[tuple, DataFrame] = {}
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, bytes, files, newest modification time) of each input, from file system metadata."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((p, -1, 0, 0))
+            continue
+        summary = fs.getContentSummary(path)
+        newest = max([s.getModificationTime() for s in fs.listStatus(path)] or [0])
+        out.append((p, summary.getLength(), summary.getFileCount(), newest))
+    return tuple(out)
+
+
 class Workspace:
     """Inputs of one data folder plus a fresh snapshot store under the shared folder.
 
     ``store_root`` defaults to a new folder below ``spark.checkpoint.dir``.
+    With ``reuse`` (for read-only jobs) the current records come from a
+    snapshot this session already committed from the very same input files
+    (same paths, sizes and modification times); jobs that write to the store
+    pass ``reuse=False`` and always ingest into their own store.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, store_root: str | None = None, reuse: bool = True):
         self.spark = spark
         ship_package(spark)
         self.inputs = Inputs(spark, data_dir)
+        self.data_dir = data_dir
+        self.reuse = reuse
         self.store_root = store_root or new_run_dir(spark, "collections")
         self.store = CollectionStore(spark, self.store_root)
+        self.records_store = self.store
+
+    def _key(self, variant: str) -> tuple:
+        from vectorloom.sources.tables import table_path
+
+        names = ["doc_feed", "delete_requests", "collections"]
+        fp = input_fingerprint(self.spark, [table_path(self.data_dir, n) for n in names])
+        return (self.spark.sparkContext.applicationId, variant, fp)
+
+    def _committed(self, variant: str, build) -> DataFrame:
+        """Records of a committed ingest of ``variant``, reusing one from this session when allowed."""
+        key = self._key(variant) if self.reuse else None
+        root = _COMMITTED.get(key) if key else None
+        if root is not None:
+            store = CollectionStore(self.spark, root)
+            if all(store.snapshot_path(n) for n in self.writable_names):
+                self.records_store = store if variant == "feed" else self.records_store
+                return store.open_all(self.writable_names)
+        store = build()
+        if key:
+            _COMMITTED[key] = store.root
+        return store.open_all(self.writable_names)
 
     @cached_property
     def info(self) -> DataFrame:
-        """Per listed collection: dim, metric, name safety, params (small, cached)."""
-        return sized_broadcast(collection_info(self.inputs.doc_feed, self.inputs.collections))
+        """Per listed collection: dim, metric, name safety, params (small, cached).
+
+        Shared by the jobs of this session that read the same input files.
+        """
+        key = self._key("info")
+        if key not in _INFO:
+            _INFO[key] = sized_broadcast(collection_info(self.inputs.doc_feed, self.inputs.collections))
+        return _INFO[key]
 
     @cached_property
     def writable_names(self) -> list[str]:
@@ -51,15 +108,24 @@ class Workspace:
     @cached_property
     def records(self) -> DataFrame:
         """Committed current records of every collection (feed vectors)."""
-        return self.ingest()
+
+        def build() -> CollectionStore:
+            self.ingest()
+            return self.store
+
+        return self._committed("feed", build)
 
     @cached_property
     def text_records(self) -> DataFrame:
         """Committed current records with vectors embedded from their texts."""
-        state = collection_state(
-            self.inputs.doc_feed, self.inputs.delete_requests, self.inputs.collections,
-            embedder=default_embedder, info=self.info,
-        )
-        store = CollectionStore(self.spark, self.store_root + "-text")
-        store.write(state, self.writable_names)
-        return store.open_all(self.writable_names)
+
+        def build() -> CollectionStore:
+            state = collection_state(
+                self.inputs.doc_feed, self.inputs.delete_requests, self.inputs.collections,
+                embedder=default_embedder, info=self.info,
+            )
+            store = CollectionStore(self.spark, self.store_root + "-text")
+            store.write(state, self.writable_names)
+            return store
+
+        return self._committed("text", build)
