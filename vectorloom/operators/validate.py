@@ -161,3 +161,79 @@ def check_query_vectors(queries: DataFrame, info: DataFrame) -> DataFrame:
         (has_non_finite(vec), "non_finite"),
     )
     return queries.join(small, "collection", "left").withColumn("reason", reason).drop("listed")
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names)
+# stating what the validation jobs return; tests compare the jobs with it.
+# DuckDB's json_valid accepts a trailing comma before a closing bracket, which
+# strict JSON does not, so the reference SQL rejects that form explicitly.
+
+VALIDATE_COLLECTIONS_SQL = """
+WITH c AS (
+  SELECT collection,
+    CASE
+      WHEN NOT regexp_full_match(collection, '[A-Za-z0-9_-]+') THEN 'bad_name'
+      WHEN metric IS NOT NULL AND metric NOT IN ('l2', 'l2_squared') THEN 'bad_metric'
+      WHEN index_params IS NOT NULL AND NOT (CASE WHEN json_valid(index_params)
+           THEN json_type(index_params) = 'OBJECT' ELSE false END) THEN 'bad_index_params'
+      WHEN search_params IS NOT NULL AND NOT (CASE WHEN json_valid(search_params)
+           THEN json_type(search_params) = 'OBJECT'
+                AND (json_extract(search_params, '$.ef_search') IS NULL
+                     OR (json_type(search_params, '$.ef_search') IN ('UBIGINT', 'BIGINT')
+                         AND CAST(json_extract(search_params, '$.ef_search') AS BIGINT) > 0))
+           ELSE false END) THEN 'bad_search_params'
+    END AS reason
+  FROM collections
+)
+SELECT collection, reason IS NULL AS valid, reason FROM c
+"""
+
+_DIMS_SQL = """
+low AS (
+  SELECT collection, min(batch_no) AS low_batch FROM doc_feed GROUP BY collection
+), lens AS (
+  SELECT f.collection, len(f.embedding) AS n, count(DISTINCT f.pos) AS c
+  FROM doc_feed f JOIN low l ON f.collection = l.collection AND f.batch_no = l.low_batch
+  WHERE f.embedding IS NOT NULL AND len(f.embedding) > 0
+    AND NOT list_bool_or(list_transform(f.embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+  GROUP BY 1, 2
+), mode AS (
+  SELECT collection, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY collection ORDER BY c DESC, n) AS rn FROM lens
+  ) WHERE rn = 1
+), dims AS (
+  SELECT c.collection, coalesce(c.dim, m.n) AS dim FROM collections c LEFT JOIN mode m USING (collection)
+)"""
+
+VALIDATE_FEED_SQL = "WITH " + _DIMS_SQL.strip() + """,
+checked AS (
+  SELECT f.batch_no, f.pos, f.collection,
+    CASE
+      WHEN d.collection IS NULL THEN 'unknown_collection'
+      WHEN NOT regexp_full_match(f.collection, '[A-Za-z0-9_-]+') THEN 'bad_collection_name'
+      WHEN f.text IS NULL THEN 'null_text'
+      WHEN f.metadata IS NOT NULL AND NOT (CASE WHEN json_valid(f.metadata)
+                AND NOT regexp_matches(f.metadata, ',\\s*[}\\]]')
+           THEN json_type(f.metadata) = 'OBJECT' ELSE false END) THEN 'bad_metadata'
+      WHEN f.embedding IS NULL THEN 'null_vector'
+      WHEN d.dim IS NOT NULL AND len(f.embedding) <> d.dim THEN 'bad_length'
+      WHEN list_bool_or(list_transform(f.embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'non_finite'
+    END AS reason
+  FROM doc_feed f LEFT JOIN dims d ON f.collection = d.collection
+)
+SELECT DISTINCT batch_no, pos, collection, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+VALIDATE_QUERY_VECTORS_SQL = "WITH " + _DIMS_SQL.strip() + """,
+checked AS (
+  SELECT q.query_id,
+    CASE
+      WHEN d.collection IS NULL THEN 'unknown_collection'
+      WHEN q.query_vector IS NULL THEN 'null_vector'
+      WHEN len(q.query_vector) = 0 OR (d.dim IS NOT NULL AND len(q.query_vector) <> d.dim) THEN 'bad_length'
+      WHEN list_bool_or(list_transform(q.query_vector, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'non_finite'
+    END AS reason
+  FROM query_vectors q LEFT JOIN dims d ON q.collection = d.collection
+)
+SELECT query_id, reason FROM checked WHERE reason IS NOT NULL
+"""
