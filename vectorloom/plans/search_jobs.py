@@ -166,7 +166,8 @@ def filter_search(spark: SparkSession, data_dir: str, collection: str = "support
     ws = Workspace(spark, data_dir)
     if k <= 0:
         return spark.createDataFrame([], "rank int, id string, text string, metadata string")
-    matching = where_metadata(ws.records.where(F.col("collection") == F.lit(collection)), filter_spec)
+    ws.records  # commit (or find) the snapshots, then read only this collection's one
+    matching = where_metadata(ws.records_store.open(collection), filter_spec)
     first = matching.orderBy("batch_no", "pos").limit(k)
     return first.select(
         F.row_number().over(Window.orderBy("batch_no", "pos")).cast("int").alias("rank"),
