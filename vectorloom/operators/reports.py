@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vectorloom.functions.metadata import MAP_STRING, MAP_VARIANT, canonical_json, json_type, match_filters, parse_object
 from vectorloom.operators.ingest import valid_requests, with_ids
 from vectorloom.operators.validate import check_deletes, check_feed
-from vectorloom.session import sized_broadcast
+from vectorloom.session import materialize, sized_broadcast
 
 
 def distinct_requests(checked: DataFrame) -> DataFrame:
@@ -117,9 +117,10 @@ def delete_report(feed: DataFrame, deletes: DataFrame, collections: DataFrame,
         .agg(F.max(F.struct("pos", "metadata")).alias("w"))
         .select("collection", "id", "batch_no", F.coalesce("w.metadata", F.lit("{}")).alias("metadata"))
     )
-    versions = per_batch.withColumn(
+    # Read by all three delete kinds: written once (also cuts the lineage).
+    versions = materialize(per_batch.withColumn(
         "next_batch", F.lead("batch_no").over(Window.partitionBy("collection", "id").orderBy("batch_no"))
-    )
+    ), "record-versions")
     live = (F.col("d") >= F.col("batch_no")) & (F.col("next_batch").isNull() | (F.col("d") < F.col("next_batch")))
     vkeys = versions.select("collection", "id", "batch_no", "next_batch")
 
