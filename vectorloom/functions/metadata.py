@@ -19,6 +19,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vectorloom.session import BROADCAST_MAX_ROWS
+
 MAP_VARIANT = "map<string,variant>"
 MAP_STRING = "map<string,string>"
 
@@ -123,6 +125,10 @@ def match_filters(records: DataFrame, filters: DataFrame, carry: list[str] = ())
     which is bounded by the number of such distinct filters.  Null terms then
     remove records that hold a non-null value under that key.
     """
+    # The filter table and the term tables derived from it are broadcast when a
+    # count proves the filters few; otherwise the planner joins by shuffle.
+    few = filters.count() <= BROADCAST_MAX_ROWS
+    hint = F.broadcast if few else (lambda df: df)
     fpairs = filters.select(
         "fid", "collection", F.explode_outer(F.from_json(F.col("filter"), MAP_VARIANT)).alias("key", "value")
     ).select("fid", "collection", "key", canonical_value(F.col("value")).alias("canon"))
@@ -134,22 +140,22 @@ def match_filters(records: DataFrame, filters: DataFrame, carry: list[str] = ())
 
     rpairs = metadata_pairs(records, ["collection", "id"], carry)
     by_terms = (
-        rpairs.join(F.broadcast(terms), ["collection", "key", "canon"])
+        rpairs.join(hint(terms), ["collection", "key", "canon"])
         .groupBy("fid", "collection", "id", *carry)
         .agg(F.count(F.lit(1)).alias("n_hit"))
-        .join(F.broadcast(need), ["fid", "collection"])
+        .join(hint(need), ["fid", "collection"])
         .where(F.col("n_hit") == F.col("n_need"))
         .select("fid", "collection", "id", *carry)
     )
     only_null = need.where(F.col("n_need") == 0).select("fid", "collection")
-    by_collection = records.select("collection", "id", *carry).join(F.broadcast(only_null), "collection").select(
+    by_collection = records.select("collection", "id", *carry).join(hint(only_null), "collection").select(
         "fid", "collection", "id", *carry
     )
     candidates = by_terms.unionByName(by_collection)
     present = rpairs.where(F.col("canon").isNotNull()).select("collection", "id", "key")
     violations = (
         candidates.select("fid", "collection", "id")
-        .join(F.broadcast(null_terms), "fid")
+        .join(hint(null_terms), "fid")
         .join(present, ["collection", "id", "key"], "left_semi")
         .select("fid", "collection", "id")
     )

@@ -69,7 +69,7 @@ def feed_quality_by_batch(feed: DataFrame, info: DataFrame) -> DataFrame:
         "later_first_at",
         F.min("first_at").over(Window.orderBy(F.col("batch_no").desc()).rowsBetween(Window.unboundedPreceding, -1)),
     ).select("batch_no", "later_first_at")
-    reqs = distinct_requests(check_feed(feed, info)).join(F.broadcast(later), "batch_no", "left")
+    reqs = distinct_requests(check_feed(feed, info)).join(sized_broadcast(later), "batch_no", "left")
     per = reqs.groupBy("batch_no", "collection").agg(
         F.count(F.lit(1)).alias("n_distinct"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),

@@ -65,6 +65,7 @@ def collection_dims(feed: DataFrame, collections: DataFrame) -> DataFrame:
     # table is small, and the IN-list is pushed down to the feed scan.
     open_dims = [r["collection"] for r in collections.where(F.col("dim").isNull()).select("collection").collect()]
     feed = feed.where(F.col("collection").isin(*open_dims)) if open_dims else feed.limit(0)
+    # One row per listed collection without a dim (bounded by the settings table).
     low = feed.groupBy("collection").agg(F.min("batch_no").alias("low_batch"))
     lengths = (
         feed.join(F.broadcast(low), "collection")

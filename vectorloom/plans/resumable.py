@@ -2,15 +2,18 @@
 
 The ingest walks the write batches in order.  After batch b the state of
 every collection (upserts with batch_no <= b, then the deletes of batch b)
-is written as its own table; Spark's ``_SUCCESS`` marker, written only after
-all files are in place, marks it complete.  A restart picks up the newest
-complete state and discards a partial one (no marker), so records are never
-lost or doubled.  Ids are assigned once, before the first batch, into a
-written table that every run reuses.
+is written as its own table in a fresh attempt folder; Spark's ``_SUCCESS``
+marker, written only after all files are in place, marks it complete.  A
+restart picks up the newest complete state and ignores a partial attempt (no
+marker), so records are never lost or doubled and nothing written earlier is
+deleted.  Ids are assigned once, before the first batch, into a written table
+that every run reuses.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from vectorloom.operators.ingest import apply_deletes, latest_versions, valid_de
 from vectorloom.operators.validate import check_feed, collection_info, safe_name
 from vectorloom.sources.schemas import RECORD, RECORD_COLUMNS
 from vectorloom.sources.store import CollectionStore
+from vectorloom.streaming.epochs import complete_attempt
 
 
 class ResumableIngest:
@@ -33,22 +37,27 @@ class ResumableIngest:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(work_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _complete(self, path: str) -> bool:
-        return self._fs.exists(self._Path(f"{path}/_SUCCESS"))
+    def _done(self, folder: str) -> str | None:
+        return complete_attempt(self.spark, folder)
+
+    def _attempt(self, folder: str) -> str:
+        return f"{folder}/attempt={uuid.uuid4().hex}"
 
     def _state_path(self, batch_no: int) -> str:
         return f"{self.work_dir}/state/batch={batch_no:020d}"
 
     def requests(self) -> DataFrame:
         """Valid upsert requests with their ids, assigned once and reused by every run."""
-        ids_path = f"{self.work_dir}/requests"
-        if not self._complete(ids_path):
+        folder = f"{self.work_dir}/requests"
+        done = self._done(folder)
+        if done is None:
             info = collection_info(self.feed, self.collections)
             valid = with_ids(check_feed(self.feed, info).where(F.col("reason").isNull()))
+            done = self._attempt(folder)
             valid.select("collection", "id", "text", "metadata", "embedding", "batch_no", "pos").dropDuplicates(
                 ["batch_no", "pos"]
-            ).write.mode("overwrite").parquet(ids_path)
-        return self.spark.read.parquet(ids_path)
+            ).write.parquet(done)
+        return self.spark.read.parquet(done)
 
     def batches(self) -> list[int]:
         """Write numbers of the feed and the delete requests, in order (one row per batch)."""
@@ -60,9 +69,9 @@ class ResumableIngest:
         requests = self.requests()
         deletes = valid_deletes(self.deletes, self.collections)
         batches = self.batches()
-        done = [b for b in batches if self._complete(self._state_path(b))]
+        done = {b: p for b in batches if (p := self._done(self._state_path(b))) is not None}
         last = max(done) if done else None
-        state = (self.spark.read.schema(RECORD).parquet(self._state_path(last)) if last is not None
+        state = (self.spark.read.schema(RECORD).parquet(done[last]) if last is not None
                  else self.spark.createDataFrame([], RECORD))
         committed = 0
         for b in batches:
@@ -72,8 +81,8 @@ class ResumableIngest:
                 return False
             merged = latest_versions(state.unionByName(requests.where(F.col("batch_no") == b)))
             nxt = apply_deletes(merged, deletes.where(F.col("batch_no") == b)).select(*RECORD_COLUMNS)
-            path = self._state_path(b)
-            nxt.write.mode("overwrite").parquet(path)
+            path = self._attempt(self._state_path(b))
+            nxt.write.parquet(path)
             state = self.spark.read.schema(RECORD).parquet(path)
             committed += 1
         names = sorted(r["collection"] for r in

@@ -79,6 +79,7 @@ def relevance_score(spark: SparkSession, data_dir: str, query_id: int | None = N
         query_id = -1 if first is None else first
     one = questions.where(F.col("query_id") == F.lit(query_id)).select("collection", "qvec", "metric")
     dist = metric_distance(F.col("embedding"), F.col("qvec"), F.col("metric"))
+    # ``one`` is a single row: query ids are unique.
     return (
         ws.records.join(F.broadcast(one), "collection")
         .select("id", dist.alias("distance"))
