@@ -180,3 +180,16 @@ def test_metadata_profile(spark, sf001):
                 kind = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}[type(value)]
             counts[(coll, key, kind)] = counts.get((coll, key, kind), 0) + 1
     assert {(r.collection, r.key, r.json_type): r.n_records for r in got.itertuples(index=False)} == counts
+
+
+def test_duplicate_vector_groups(spark, sf001):
+    from vectorloom.plans import report_jobs
+
+    got = report_jobs.duplicate_vector_groups(spark, sf001).toPandas()
+    state = ingest_jobs.collection_state(spark, sf001).toPandas()
+    state["key"] = [tuple(v) for v in state.embedding]
+    want = {}
+    for (coll, _), g in state.groupby(["collection", "key"]):
+        if len(g) >= 2:
+            want[(coll, min(g.id))] = (len(g), g.text.nunique())
+    assert {(r.collection, r.first_id): (r.n_records, r.n_texts) for r in got.itertuples(index=False)} == want

@@ -155,3 +155,24 @@ def delete_report(feed: DataFrame, deletes: DataFrame, collections: DataFrame,
         "req_id", "collection", F.col("reason").isNull().alias("valid"), "reason",
         F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
     )
+
+
+def duplicate_vector_groups(records: DataFrame) -> DataFrame:
+    """Groups of records of one collection that store exactly the same vector.
+
+    One row per group of at least two records: collection, first_id (smallest
+    id), n_records, n_texts (distinct texts).  Grouping is by the vector itself
+    with map-side partial aggregation, so a vector copied into a large share
+    of a collection is counted without a hot reducer and without comparing
+    records pairwise.
+    """
+    return (
+        records.groupBy("collection", "embedding")
+        .agg(
+            F.min("id").alias("first_id"),
+            F.count(F.lit(1)).alias("n_records"),
+            F.countDistinct("text").alias("n_texts"),
+        )
+        .where(F.col("n_records") >= 2)
+        .select("collection", "first_id", "n_records", "n_texts")
+    )

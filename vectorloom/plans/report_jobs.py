@@ -44,3 +44,8 @@ def delete_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delete request: valid, reason, and how many records it removed."""
     ws = Workspace(spark, data_dir)
     return reports.delete_report(ws.inputs.doc_feed, ws.inputs.delete_requests, ws.inputs.collections, ws.info)
+
+
+def duplicate_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of stored records that carry exactly the same vector under different ids."""
+    return reports.duplicate_vector_groups(Workspace(spark, data_dir).records)
