@@ -214,3 +214,15 @@ def test_store_snapshots(spark, tmp_path):
         store.write(df, ["../shared"])
     store.truncate("b")
     assert store.open("b").count() == 0
+
+
+def test_positions_split_a_hot_key(spark):
+    from vectorloom.operators.rank import positions
+
+    rows = [(1, float(i % 97), f"id{i:05d}") for i in range(3000)] + [(2, 0.5, "a"), (3, 0.1, "b"), (3, 0.1, "c")]
+    df = spark.createDataFrame(rows, "query_id long, distance double, id string")
+    got = positions(df, "query_id", ["distance", "id"], partitions=7).toPandas()
+    for qid, g in got.groupby("query_id"):
+        want = sorted(zip(g.distance, g.id))
+        assert [r for r in g.sort_values("rank")[["distance", "id"]].itertuples(index=False, name=None)] == want
+        assert sorted(g["rank"]) == list(range(1, len(g) + 1))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vectorloom.operators.rank import positions
 from vectorloom.session import sized_broadcast
 
 QUESTION_BLOCK_ROWS = 1024
@@ -202,6 +203,11 @@ def nearest(
         .cogroup(vb.groupBy("grp", "qblock", "vblock"))
         .applyInPandas(kernel, schema)
     )
+    if ranged:
+        # Range search keeps every hit: a question may match a large share of
+        # a collection, so ranks come from range partitioning, not one window.
+        return positions(partial, "query_id", ["distance", "id"]).drop("k")
+    # At most k x (vector blocks) rows per question reach this window.
     order = Window.partitionBy("query_id").orderBy("distance", "id")
     ranked = partial.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= F.col("k")).drop("k")
