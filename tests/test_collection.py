@@ -104,3 +104,26 @@ def test_retrievers(spark, tmp_path):
         Retriever.from_corpus(spark, str(tmp_path), "never", texts=main_corpus(spark), embedder=None)
     assert Collection(spark, str(tmp_path), "never").records().count() == 0
     assert math.isfinite(1.0)
+
+
+def test_collection_budgeted_search(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    vecs = rng.normal(size=(200, 6))
+    docs = spark.createDataFrame([(i, f"doc {i}", None, f"d{i:03d}") for i in range(200)],
+                                 "pos long, text string, metadata string, id string")
+    coll = Collection(spark, str(tmp_path), "ann", Positional, index_params={"cells": 8})
+    records = spark.createDataFrame(
+        [("ann", f"d{i:03d}", f"doc {i}", "{}", [float(x) for x in vecs[i]], 0, i) for i in range(200)],
+        "collection string, id string, text string, metadata string, embedding array<float>, batch_no long, pos long")
+    coll.upsert(records)
+    qs = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=6)]) for i in range(5)],
+                               "query_id long, query_vector array<float>")
+    exact = coll.similarity_search(qs, k=5).toPandas().sort_values(["query_id", "rank"])
+    full = coll.approximate_search(qs, k=5, ef_search=10**9).toPandas().sort_values(["query_id", "rank"])
+    assert list(exact.id) == list(full.id)
+    assert coll.build_index().table().count() == 8
+    some = coll.approximate_search(qs, k=5, ef_search=20, with_score=True).toPandas()
+    assert set(some.query_id) == set(range(5)) and (some.groupby("query_id").size() == 5).all()
+    assert docs.count() == 200
+    with pytest.raises(ValueError):
+        Collection(spark, str(tmp_path), "bad", Positional, search_params={"ef_search": 0})

@@ -11,6 +11,7 @@ the ids returned are the ids stored.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +36,22 @@ METRICS = ("l2", "l2_squared")
 
 class Collection:
     def __init__(self, spark: SparkSession, root: str, name: str = "DefaultCollection",
-                 embedder: Callable[[], object] = HashingEmbedder, metric: str = "l2", drop_old: bool = False):
+                 embedder: Callable[[], object] = HashingEmbedder, metric: str = "l2", drop_old: bool = False,
+                 index_params: dict | None = None, search_params: dict | None = None):
         check_name(name)
         if metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}")
+        ef = (search_params or {}).get("ef_search")
+        if ef is not None and (not isinstance(ef, int) or isinstance(ef, bool) or ef <= 0):
+            raise ValueError("ef_search must be a positive integer")
         ship_package(spark)
         self.spark = spark
         self.name = name
         self.embedder = embedder
         self.metric = metric
+        self.index_params = dict(index_params or {})
+        self.search_params = dict(search_params or {})
+        self._index = None
         self.store = CollectionStore(spark, root)
         if drop_old:
             self.store.write(self.store.empty(), [name], allow_recreate=True)
@@ -222,6 +230,35 @@ class Collection:
             "lambda_mult", F.lit(float(lambda_mult)))
         return attach_documents(mmr(q, vectors), records).select(*HIT_COLUMNS)
 
+    # -- cell index --------------------------------------------------------------
+    def build_index(self):
+        """Train the cell index over the current records (``index_params['cells']`` cells)."""
+        from vectorloom.operators.ann import CellIndex
+
+        settings = self.spark.createDataFrame(
+            [(self.name, json.dumps(self.index_params))], "collection string, index_params string")
+        self._index = CellIndex.train(self.records(), settings)
+        return self._index
+
+    def approximate_search(self, questions: DataFrame, k: int = DEFAULT_K, ef_search: int | None = None,
+                           with_score: bool = False) -> DataFrame:
+        """Budgeted search through the cell index (built on first use).
+
+        Budget: ``ef_search`` of the call, else of ``search_params``, else
+        max(10, k); never below k.  Distances are exact; a neighbour can be
+        missed only when its cell was not probed.
+        """
+        index = self._index or self.build_index()
+        ef = ef_search if ef_search is not None else self.search_params.get("ef_search")
+        q = self._questions(questions, k)
+        budget = F.lit(ef) if ef is not None else F.greatest(F.lit(10), F.col("k"))
+        q = q.withColumn("budget", F.greatest(budget, F.col("k")).cast("long"))
+        hits, _ = index.search(q.drop("grp"))
+        hits = attach_documents(hits, self.records())
+        if with_score:
+            return hits.withColumn("score", relevance_score(F.col("distance"))).select(*SCORED_COLUMNS)
+        return hits.select(*HIT_COLUMNS)
+
     def as_retriever(self, search_type: str = "similarity", k: int = DEFAULT_K, search_kwargs: dict | None = None):
         from vectorloom.retriever import Retriever
 
