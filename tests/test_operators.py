@@ -226,3 +226,30 @@ def test_positions_split_a_hot_key(spark):
         want = sorted(zip(g.distance, g.id))
         assert [r for r in g.sort_values("rank")[["distance", "id"]].itertuples(index=False, name=None)] == want
         assert sorted(g["rank"]) == list(range(1, len(g) + 1))
+
+
+@pytest.mark.parametrize("chunk,ks", [
+    (7, [3, 1, 5, 12, 0, 300, 4]), (64, [3, 1, 5, 12, 0, 300, 4]), (10000, [3, 1, 5, 12, 0, 300, 4]),
+    (64, [3, 1, 5, 2, 0, 4, 4]), (300, [3, 1, 5, 2, 0, 4, 4]),
+])
+def test_kernel_matches_brute_force_with_many_ties(chunk, ks):
+    rng = np.random.default_rng(11)
+    X = rng.normal(size=(300, 4))
+    X[50:120] = X[50]  # seventy identical vectors under different ids
+    ids = [f"v{(i * 37) % 1000:04d}" for i in range(300)]
+    Q = np.vstack([X[50], rng.normal(size=(5, 4)), X[7]])
+    qdf = pd.DataFrame({"query_id": list(range(len(Q))), "collection": ["c"] * len(Q),
+                        "qvec": list(Q), "k": ks, "metric": ["l2"] * (len(Q) - 1) + ["l2_squared"],
+                        "self_id": [None] * (len(Q) - 1) + [ids[7]]})
+    cdf = pd.DataFrame({"id": ids, "vec": list(X)})
+    out = top_k_block(qdf, cdf, True, chunk_rows=chunk)
+    for i, q in enumerate(Q):
+        d = ((X - q) ** 2).sum(axis=1)
+        pool = [(d[j], ids[j]) for j in range(len(ids)) if not (i == len(Q) - 1 and j == 7)]
+        want = sorted(pool)[: ks[i]]
+        mine = out[out.query_id == i]
+        assert list(mine.id) == [c for _, c in want]
+        expect = [x for x, _ in want] if i == len(Q) - 1 else [math.sqrt(x) for x, _ in want]
+        assert np.allclose(mine.distance, expect)
+        for cid, v in zip(mine.id, mine.vec):
+            assert np.allclose(v, X[ids.index(cid)])

@@ -39,6 +39,9 @@ VECTOR_BLOCK_ROWS = 4096
 # MAX_VECTOR_BLOCKS x k rows.  Kernels scan a block CHUNK_ROWS vectors at a time.
 MAX_VECTOR_BLOCKS = 1024
 CHUNK_ROWS = 8192
+# Extra candidates per question rescored exactly in each chunk, to absorb
+# near-ties around the k-th distance without a per-question pass.
+SPARE = 8
 
 
 
@@ -64,69 +67,120 @@ def _stack(values) -> np.ndarray:
 def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chunk_rows: int = CHUNK_ROWS) -> pd.DataFrame:
     """k best stored vectors of one vector block for each question of one question block.
 
-    The block is scanned in chunks of ``chunk_rows`` vectors with a running
-    best list per question, so memory stays bounded however large the block.
-    With a ``radius`` column on the questions, every vector within that
-    distance (under the question's metric) is kept instead; k is ignored.
+    The block is scanned in chunks of ``chunk_rows`` vectors.  Per chunk, one
+    matrix product gives approximate squared distances for every question;
+    ``argpartition`` takes each question's k (+ spare) closest, these are
+    rescored exactly with the direct formula and merged with the running best
+    by (distance, id) -- all vectorised over the question block.  A question
+    whose spares are all within rounding of its k-th distance (many exact
+    ties) is finished by the per-question path, which keeps every tie.  With a
+    ``radius`` column every vector within that distance is kept instead.
     """
     if qdf.empty or cdf.empty:
         return _frame(qdf, [], [], [], [], [], [], with_vectors)
+    if "radius" in qdf:
+        return _within_block(qdf, cdf, with_vectors, chunk_rows)
+    Q = _stack(qdf["qvec"].values)
+    qn = (Q * Q).sum(axis=1)
+    nq = Q.shape[0]
+    ids_all = cdf["id"].to_numpy(dtype=object)
+    nv = len(ids_all)
+    # Integer ranks in binary string order, so ties break on ids without strings.
+    id_rank = np.empty(nv, dtype=np.int64)
+    id_rank[np.argsort(ids_all, kind="stable")] = np.arange(nv)
+    vec_col = cdf["vec"].values
+    squared = qdf["metric"].to_numpy(dtype=object) == "l2_squared"
+    ks = qdf["k"].to_numpy().astype(np.int64)
+    self_pos = np.full(nq, -1, dtype=np.int64)
+    if "self_id" in qdf:
+        where = {v: j for j, v in enumerate(ids_all)}
+        self_pos = np.array([where.get(v, -1) if v is not None else -1 for v in qdf["self_id"]], dtype=np.int64)
+    K = int(min(max(int(ks.max()), 1), nv))
+    best_d = np.full((nq, K), np.inf)
+    best_r = np.full((nq, K), np.iinfo(np.int64).max)
+    best_j = np.full((nq, K), -1, dtype=np.int64)
+    rows = np.arange(nq)[:, None]
+    for start in range(0, nv, chunk_rows):
+        X = _stack(vec_col[start:start + chunk_rows])
+        nc = X.shape[0]
+        xn = (X * X).sum(axis=1)
+        approx = qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T)
+        mine = (self_pos >= start) & (self_pos < start + nc)
+        approx[np.nonzero(mine)[0], self_pos[mine] - start] = np.inf
+        # Bound on the rounding error of the matrix-product form.
+        tol = 1e-9 * (1.0 + qn + xn.max())
+        c = min(K + SPARE, nc)
+        part = np.argpartition(approx, c - 1, axis=1)[:, :c] if c < nc else np.tile(np.arange(nc), (nq, 1))
+        cand_approx = np.take_along_axis(approx, part, axis=1)
+        diff = X[part] - Q[:, None, :]
+        exact = (diff * diff).sum(axis=2)
+        exact[~np.isfinite(cand_approx)] = np.inf
+        merged_d = np.concatenate([best_d, exact], axis=1)
+        merged_r = np.concatenate([best_r, id_rank[part + start]], axis=1)
+        merged_j = np.concatenate([best_j, part + start], axis=1)
+        order = np.lexsort((merged_r, merged_d), axis=1)[:, :K]
+        best_d = merged_d[rows, order]
+        best_r = merged_r[rows, order]
+        best_j = merged_j[rows, order]
+        if c < nc:
+            kth = np.partition(cand_approx, min(K, c) - 1, axis=1)[:, min(K, c) - 1]
+            crowded = np.nonzero(np.isfinite(kth) & (cand_approx.max(axis=1) <= kth + tol))[0]
+            for i in crowded:
+                cand = np.nonzero(approx[i] <= kth[i] + tol[i])[0]
+                d = X[cand] - Q[i]
+                ex = (d * d).sum(axis=1)
+                pool = sorted(set(zip(best_d[i].tolist(), best_r[i].tolist(), best_j[i].tolist()))
+                              | set(zip(ex.tolist(), id_rank[cand + start].tolist(), (cand + start).tolist())))
+                top = [t for t in pool if math.isfinite(t[0])][:K]
+                top += [(np.inf, np.iinfo(np.int64).max, -1)] * (K - len(top))
+                best_d[i], best_r[i], best_j[i] = zip(*top)
+    keep = np.isfinite(best_d) & (np.arange(K)[None, :] < ks[:, None])
+    qi, slot = np.nonzero(keep)
+    sq = best_d[qi, slot]
+    j = best_j[qi, slot]
+    dist = np.where(squared[qi], sq, np.sqrt(sq))
+    vecs = [np.asarray(vec_col[x], dtype=np.float32) for x in j] if with_vectors else []
+    return _frame(qdf, qdf["query_id"].to_numpy()[qi].tolist(), qdf["collection"].to_numpy(dtype=object)[qi].tolist(),
+                  ids_all[j].tolist(), dist.tolist(), ks[qi].tolist(), vecs, with_vectors)
+
+
+def _within_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chunk_rows: int) -> pd.DataFrame:
+    """Every stored vector within each question's ``radius`` (range search)."""
     Q = _stack(qdf["qvec"].values)
     qn = (Q * Q).sum(axis=1)
     ids_all = cdf["id"].to_numpy(dtype=object)
     vec_col = cdf["vec"].values
     self_ids = qdf["self_id"].to_numpy(dtype=object) if "self_id" in qdf else None
     squared = qdf["metric"].to_numpy(dtype=object) == "l2_squared"
+    radius = qdf["radius"].to_numpy(dtype=np.float64)
     ks = qdf["k"].to_numpy()
-    radius = qdf["radius"].to_numpy(dtype=np.float64) if "radius" in qdf else None
-    nq = Q.shape[0]
-    # Per question: list of (squared distance, id, row index) kept so far.
-    best: list[list] = [[] for _ in range(nq)]
+    out_q, out_c, out_id, out_d, out_k, out_v = [], [], [], [], [], []
+    qids = qdf["query_id"].to_numpy()
+    qcoll = qdf["collection"].to_numpy(dtype=object)
     for start in range(0, len(ids_all), chunk_rows):
         ids = ids_all[start:start + chunk_rows]
         X = _stack(vec_col[start:start + chunk_rows])
         xn = (X * X).sum(axis=1)
         approx = qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T)
-        # Bound on the rounding error of the matrix-product form; candidates
-        # within it are rescored with the direct formula.
         tol = 1e-9 * (1.0 + qn + xn.max())
-        for i in range(nq):
-            row = approx[i]
-            if radius is not None:
-                limit = radius[i] if squared[i] else radius[i] * radius[i]
-                cand = np.nonzero(row <= limit + tol[i])[0]
-            else:
-                kk = int(min(ks[i], len(ids)))
-                if kk <= 0:
-                    continue
-                # One spare slot covers the question's own id, excluded below.
-                kk = min(kk + (1 if self_ids is not None else 0), len(ids))
-                kth = np.partition(row, kk - 1)[kk - 1]
-                cand = np.nonzero(row <= kth + tol[i])[0]
+        for i in range(Q.shape[0]):
+            limit = radius[i] if squared[i] else radius[i] * radius[i]
+            cand = np.nonzero(approx[i] <= limit + tol[i])[0]
             if len(cand) == 0:
                 continue
-            diff = X[cand] - Q[i]
-            exact = (diff * diff).sum(axis=1)
-            found = zip(exact.tolist(), ids[cand].tolist(), (cand + start).tolist())
+            d = X[cand] - Q[i]
+            ex = (d * d).sum(axis=1)
+            ok = ex <= limit if squared[i] else np.sqrt(ex) <= radius[i]
             if self_ids is not None and self_ids[i] is not None:
-                found = [f for f in found if f[1] != self_ids[i]]
-            if radius is not None:
-                lim = radius[i] if squared[i] else radius[i] * radius[i]
-                best[i].extend(f for f in found if (f[0] <= lim if squared[i] else math.sqrt(f[0]) <= radius[i]))
-            else:
-                best[i] = sorted(list(best[i]) + list(found))[: int(ks[i])]
-    qids = qdf["query_id"].to_numpy()
-    qcoll = qdf["collection"].to_numpy(dtype=object)
-    out_q, out_c, out_id, out_d, out_k, out_v = [], [], [], [], [], []
-    for i in range(nq):
-        for sq, cid, j in best[i]:
-            out_q.append(qids[i])
-            out_c.append(qcoll[i])
-            out_id.append(cid)
-            out_d.append(sq if squared[i] else math.sqrt(sq))
-            out_k.append(ks[i])
-            if with_vectors:
-                out_v.append(np.asarray(vec_col[j], dtype=np.float32))
+                ok &= ids[cand] != self_ids[i]
+            for sq, cid, jj in zip(ex[ok].tolist(), ids[cand][ok].tolist(), (cand[ok] + start).tolist()):
+                out_q.append(qids[i])
+                out_c.append(qcoll[i])
+                out_id.append(cid)
+                out_d.append(sq if squared[i] else math.sqrt(sq))
+                out_k.append(ks[i])
+                if with_vectors:
+                    out_v.append(np.asarray(vec_col[jj], dtype=np.float32))
     return _frame(qdf, out_q, out_c, out_id, out_d, out_k, out_v, with_vectors)
 
 
