@@ -32,8 +32,13 @@ from pyspark.sql import types as T
 from vectorloom.operators.rank import positions
 from vectorloom.session import sized_broadcast
 
-QUESTION_BLOCK_ROWS = 1024
+QUESTION_BLOCK_ROWS = 4096
 VECTOR_BLOCK_ROWS = 4096
+# Questions of a group are cut into at most this many blocks; each stored
+# vector is sent once per question block, so this bounds the replication.
+MAX_QUESTION_BLOCKS = 256
+# Distance-matrix entries per chunk (questions x vectors), about 128 MB of doubles.
+CHUNK_CELLS = 1 << 24
 # A group's vectors are cut into at most this many blocks (blocks grow beyond
 # VECTOR_BLOCK_ROWS for huge groups), which bounds the merge per question to
 # MAX_VECTOR_BLOCKS x k rows.  Kernels scan a block CHUNK_ROWS vectors at a time.
@@ -83,6 +88,7 @@ def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chunk_
     Q = _stack(qdf["qvec"].values)
     qn = (Q * Q).sum(axis=1)
     nq = Q.shape[0]
+    chunk_rows = min(chunk_rows, max(64, CHUNK_CELLS // max(nq, 1)))
     ids_all = cdf["id"].to_numpy(dtype=object)
     nv = len(ids_all)
     # Integer ranks in binary string order, so ties break on ids without strings.
@@ -226,7 +232,7 @@ def nearest(
     blocks = sized_broadcast(
         q_counts.join(v_counts, "grp").select(
             "grp",
-            F.ceil(F.col("nq") / question_block_rows).cast("int").alias("nqb"),
+            F.least(F.ceil(F.col("nq") / question_block_rows), F.lit(MAX_QUESTION_BLOCKS)).cast("int").alias("nqb"),
             F.least(F.ceil(F.col("nv") / vector_block_rows), F.lit(MAX_VECTOR_BLOCKS)).cast("int").alias("nvb"),
         )
     )
