@@ -4,7 +4,8 @@ import duckdb
 import pytest
 
 from vectorloom.operators.validate import (
-    VALIDATE_COLLECTIONS_SQL, VALIDATE_FEED_SQL, VALIDATE_QUERY_VECTORS_SQL,
+    BATCH_ID_CONFLICTS_SQL, FEED_QUALITY_BY_BATCH_SQL, VALIDATE_COLLECTIONS_SQL, VALIDATE_FEED_SQL,
+    VALIDATE_QUERY_VECTORS_SQL,
 )
 from vectorloom.plans import ingest_jobs, report_jobs, retrieve_jobs
 
@@ -34,3 +35,15 @@ def test_validation_jobs_match_reference_sql(spark, which, request):
         got = job(spark, data_dir).toPandas()
         want = _duck(data_dir, sql)
         assert _rows(got, cols) == _rows(want, cols), job.__name__
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feed_reports_match_reference_sql(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    quality_cols = ["batch_no", "collection", "n_rows", "n_redelivered", "n_valid", "n_rejected", "n_auto_id",
+                    "n_late"]
+    got = report_jobs.feed_quality_by_batch(spark, data_dir).toPandas()
+    assert _rows(got, quality_cols) == _rows(_duck(data_dir, FEED_QUALITY_BY_BATCH_SQL), quality_cols)
+    conflict_cols = ["collection", "batch_no", "doc_key", "n_requests", "winning_pos", "same_content"]
+    got = report_jobs.batch_id_conflicts(spark, data_dir).toPandas()
+    assert _rows(got, conflict_cols) == _rows(_duck(data_dir, BATCH_ID_CONFLICTS_SQL), conflict_cols)

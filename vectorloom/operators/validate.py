@@ -206,9 +206,9 @@ low AS (
   SELECT c.collection, coalesce(c.dim, m.n) AS dim FROM collections c LEFT JOIN mode m USING (collection)
 )"""
 
-VALIDATE_FEED_SQL = "WITH " + _DIMS_SQL.strip() + """,
+_CHECKED_SQL = """
 checked AS (
-  SELECT f.batch_no, f.pos, f.collection,
+  SELECT f.batch_no, f.pos, f.collection, f.doc_key, f.text, f.metadata, f.embedding, f.received_at,
     CASE
       WHEN d.collection IS NULL THEN 'unknown_collection'
       WHEN NOT regexp_full_match(f.collection, '[A-Za-z0-9_-]+') THEN 'bad_collection_name'
@@ -221,7 +221,9 @@ checked AS (
       WHEN list_bool_or(list_transform(f.embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'non_finite'
     END AS reason
   FROM doc_feed f LEFT JOIN dims d ON f.collection = d.collection
-)
+)"""
+
+VALIDATE_FEED_SQL = "WITH " + _DIMS_SQL.strip() + "," + _CHECKED_SQL + """
 SELECT DISTINCT batch_no, pos, collection, reason FROM checked WHERE reason IS NOT NULL
 """
 
@@ -238,3 +240,30 @@ checked AS (
 )
 SELECT query_id, reason FROM checked WHERE reason IS NOT NULL
 """
+
+# Per (batch_no, collection): rows, redeliveries, valid / rejected / auto-id
+# requests, and requests that arrived after the first row of a later batch.
+FEED_QUALITY_BY_BATCH_SQL = "WITH " + _DIMS_SQL.strip() + "," + _CHECKED_SQL + """,
+requests AS (SELECT DISTINCT ON (batch_no, pos) * FROM checked),
+firsts AS (SELECT batch_no, min(received_at) AS first_at FROM doc_feed GROUP BY batch_no),
+later AS (
+  SELECT a.batch_no, min(b.first_at) AS later_first_at
+  FROM firsts a LEFT JOIN firsts b ON b.batch_no > a.batch_no GROUP BY a.batch_no
+),
+rows_per AS (SELECT batch_no, collection, count(*) AS n_rows FROM doc_feed GROUP BY 1, 2)
+SELECT r.batch_no, r.collection, p.n_rows, p.n_rows - count(*) AS n_redelivered,
+  count(*) FILTER (WHERE r.reason IS NULL) AS n_valid,
+  count(*) FILTER (WHERE r.reason IS NOT NULL) AS n_rejected,
+  count(*) FILTER (WHERE r.reason IS NULL AND r.doc_key IS NULL) AS n_auto_id,
+  count(*) FILTER (WHERE r.received_at > l.later_first_at) AS n_late
+FROM requests r JOIN rows_per p USING (batch_no, collection) JOIN later l USING (batch_no)
+GROUP BY r.batch_no, r.collection, p.n_rows
+"""
+
+# Caller ids written by several distinct valid requests of one batch.
+BATCH_ID_CONFLICTS_SQL = "WITH " + _DIMS_SQL.strip() + "," + _CHECKED_SQL + """,
+requests AS (SELECT DISTINCT ON (batch_no, pos) * FROM checked WHERE reason IS NULL AND doc_key IS NOT NULL)
+SELECT collection, batch_no, doc_key, count(*) AS n_requests, max(pos) AS winning_pos,
+  count(DISTINCT (text, metadata, embedding)) = 1 AS same_content
+FROM requests GROUP BY collection, batch_no, doc_key HAVING count(*) >= 2
+"""
