@@ -108,6 +108,16 @@ def test_embedder_fallback_and_count_check():
         embed_batch(ShortBatch(), ["a", "b"])
 
 
+def test_embedder_built_once_per_worker():
+    from pyspark import cloudpickle
+
+    from vectorloom.functions import embedder as module
+
+    first = module._instance(cloudpickle.loads(cloudpickle.dumps(HashingEmbedder)))
+    again = module._instance(cloudpickle.loads(cloudpickle.dumps(HashingEmbedder)))
+    assert first is again
+
+
 def test_embed_column_keeps_rows_aligned(spark):
     texts = ["b a", None, "", "x", None, "a b"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")

@@ -49,12 +49,15 @@ class HashingEmbedder:
         return [self.embed_query(t) for t in texts]
 
 
-# One embedder instance per Python worker process and factory.
-_EMBEDDERS: dict[int, object] = {}
+# One embedder instance per Python worker process and factory.  Tasks receive
+# a fresh unpickled copy of the factory, so it is keyed by its pickled form.
+_EMBEDDERS: dict[str, object] = {}
 
 
 def _instance(factory: Callable[[], object]) -> object:
-    key = id(factory)
+    from pyspark import cloudpickle
+
+    key = hashlib.sha1(cloudpickle.dumps(factory)).hexdigest()
     if key not in _EMBEDDERS:
         _EMBEDDERS[key] = factory()
     return _EMBEDDERS[key]
