@@ -11,19 +11,21 @@ from vectorloom.sources.store import check_name
 from vectorloom.operators.validate import check_feed, invalid_requests
 from vectorloom.plans.resumable import ResumableIngest
 from vectorloom.plans.workspace import Workspace
-from vectorloom.session import new_run_dir
+from vectorloom.session import materialize, new_run_dir
 
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid upsert requests with the first reason each fails (quarantine table)."""
     ws = Workspace(spark, data_dir)
-    return invalid_requests(check_feed(ws.inputs.doc_feed, ws.info))
+    # The quarantine table; valid requests go on to ingest.
+    return materialize(invalid_requests(check_feed(ws.inputs.doc_feed, ws.info)), "quarantine-requests")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document id of every valid upsert request: the caller's key, else a fresh id."""
     ws = Workspace(spark, data_dir)
-    return assigned_ids(ws.inputs.doc_feed, ws.inputs.collections)
+    # Recorded once, so later stages reuse the same ids.
+    return materialize(assigned_ids(ws.inputs.doc_feed, ws.inputs.collections), "assigned-ids")
 
 
 def collection_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from vectorloom.operators import reports
 from vectorloom.operators.validate import check_query_vectors
 from vectorloom.plans.workspace import Workspace
+from vectorloom.session import materialize, new_run_dir
 
 
 def validate_query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vector questions that cannot be searched, with the first reason (quarantine table)."""
     ws = Workspace(spark, data_dir)
     checked = check_query_vectors(ws.inputs.query_vectors, ws.info)
-    return checked.where(F.col("reason").isNotNull()).select("query_id", "reason")
+    return materialize(checked.where(F.col("reason").isNotNull()).select("query_id", "reason"), "quarantine-questions")
 
 
 def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,14 @@ def batch_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delete request: valid, reason, and how many records it removed."""
     ws = Workspace(spark, data_dir)
-    return reports.delete_report(ws.inputs.doc_feed, ws.inputs.delete_requests, ws.inputs.collections, ws.info)
+    report = materialize(
+        reports.delete_report(ws.inputs.doc_feed, ws.inputs.delete_requests, ws.inputs.collections, ws.info),
+        "delete-report",
+    )
+    # Rejected delete requests with their reasons.
+    report.where(~F.col("valid")).select("req_id", "collection", "reason").write.parquet(
+        new_run_dir(spark, "quarantine-deletes"))
+    return report
 
 
 def duplicate_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,15 +35,15 @@ def text_questions(ws: Workspace) -> DataFrame:
 
 
 def knn_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The k nearest stored documents of each vector question's collection, nearest first."""
+    """The k nearest stored documents of each vector question's collection, nearest first (hits table)."""
     ws = Workspace(spark, data_dir)
-    return knn(vector_questions(ws.inputs.query_vectors, ws.info), ws.records)
+    return materialize(knn(vector_questions(ws.inputs.query_vectors, ws.info), ws.records), "hits")
 
 
 def knn_scored_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """knn_by_vector with distance (collection metric) and relevance score."""
+    """knn_by_vector with distance (collection metric) and relevance score (hits table)."""
     ws = Workspace(spark, data_dir)
-    return knn(vector_questions(ws.inputs.query_vectors, ws.info), ws.records, scored=True)
+    return materialize(knn(vector_questions(ws.inputs.query_vectors, ws.info), ws.records, scored=True), "hits")
 
 
 def knn_filtered_by_vector(spark: SparkSession, data_dir: str, filter_spec=None) -> DataFrame:
@@ -138,7 +138,7 @@ def mmr_by_vector(spark: SparkSession, data_dir: str, fetch_k: int = DEFAULT_FET
     ws = Workspace(spark, data_dir)
     q = _mmr_questions(vector_questions(ws.inputs.query_vectors, ws.info), fetch_k, lambda_mult)
     picks = mmr(q, record_vectors(ws.records).drop("collection"))
-    return attach_documents(picks, ws.records).select(*HIT_COLUMNS)
+    return materialize(attach_documents(picks, ws.records).select(*HIT_COLUMNS), "hits")
 
 
 def mmr_by_text(spark: SparkSession, data_dir: str, fetch_k: int = DEFAULT_FETCH_K,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.operators.ingest import collection_state, default_embedder
-from vectorloom.operators.validate import collection_info
+from vectorloom.operators.validate import check_deletes, check_feed, collection_info, invalid_requests
 from vectorloom.session import new_run_dir, ship_package, sized_broadcast
 from vectorloom.sources.store import CollectionStore
 from vectorloom.sources.tables import Inputs
@@ -102,9 +103,18 @@ class Workspace:
             self.inputs.doc_feed, self.inputs.delete_requests, self.inputs.collections,
             delete_kinds=delete_kinds, embedder=embedder, info=self.info,
         )
+        self.write_quarantine(check_vectors=embedder is None)
         self.store.write(state, self.writable_names)
         return self.store.open_all(self.writable_names)
 
+    def write_quarantine(self, check_vectors: bool = True) -> None:
+        """Write rejected upsert and delete requests, with their reasons, next to the snapshots."""
+        feed = check_feed(self.inputs.doc_feed, self.info, check_vectors=check_vectors)
+        invalid_requests(feed).write.parquet(f"{self.store_root}/_quarantine/requests-{uuid.uuid4().hex[:8]}")
+        deletes = check_deletes(self.inputs.delete_requests, self.inputs.collections)
+        (deletes.where(F.col("reason").isNotNull()).select("req_id", "batch_no", "collection", "kind", "reason")
+         .write.parquet(f"{self.store_root}/_quarantine/deletes-{uuid.uuid4().hex[:8]}"))
+
     @cached_property
     def records(self) -> DataFrame:
         """Committed current records of every collection (feed vectors)."""
