@@ -135,14 +135,19 @@ def collection_state(
     delete_kinds=("ids", "filter", "all"),
     embedder=None,
     info: DataFrame | None = None,
+    checked: DataFrame | None = None,
 ) -> DataFrame:
     """Current records of every collection (lazy; write it with the store).
 
     ``delete_kinds`` restricts which valid delete requests act.  With an
     ``embedder`` factory the feed's vectors are ignored and each surviving
-    record is embedded from its text exactly once.
+    record is embedded from its text exactly once.  ``checked`` (the feed
+    with its validation ``reason``) may be passed when already computed.
     """
-    requests = valid_requests(feed, collections, check_vectors=embedder is None, info=info)
+    if checked is None:
+        requests = valid_requests(feed, collections, check_vectors=embedder is None, info=info)
+    else:
+        requests = with_ids(checked.where(F.col("reason").isNull()))
     # The winners are read by every delete kind and by the final anti-join:
     # write them once (this also cuts the lineage back to the raw feed).
     winners = materialize(latest_versions(requests), "latest-versions")

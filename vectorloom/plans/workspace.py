@@ -98,19 +98,27 @@ class Workspace:
 
     def ingest(self, delete_kinds=("ids", "filter", "all"), embedder=None) -> DataFrame:
         """Fold feed and deletes into the current records, commit one snapshot per
-        collection, and return the records read back from the snapshots."""
-        state = collection_state(
-            self.inputs.doc_feed, self.inputs.delete_requests, self.inputs.collections,
-            delete_kinds=delete_kinds, embedder=embedder, info=self.info,
-        )
-        self.write_quarantine(check_vectors=embedder is None)
-        self.store.write(state, self.writable_names)
+        collection, and return the records read back from the snapshots.
+
+        One validation pass over the feed (kept with ``persist``) feeds both the
+        quarantine of rejected requests and the upsert; rejected delete requests
+        are written with their reasons too.
+        """
+        checked = check_feed(self.inputs.doc_feed, self.info, check_vectors=embedder is None).persist()
+        try:
+            self.write_quarantine(checked)
+            state = collection_state(
+                self.inputs.doc_feed, self.inputs.delete_requests, self.inputs.collections,
+                delete_kinds=delete_kinds, embedder=embedder, info=self.info, checked=checked,
+            )
+            self.store.write(state, self.writable_names)
+        finally:
+            checked.unpersist()
         return self.store.open_all(self.writable_names)
 
-    def write_quarantine(self, check_vectors: bool = True) -> None:
+    def write_quarantine(self, checked: DataFrame) -> None:
         """Write rejected upsert and delete requests, with their reasons, next to the snapshots."""
-        feed = check_feed(self.inputs.doc_feed, self.info, check_vectors=check_vectors)
-        invalid_requests(feed).write.parquet(f"{self.store_root}/_quarantine/requests-{uuid.uuid4().hex[:8]}")
+        invalid_requests(checked).write.parquet(f"{self.store_root}/_quarantine/requests-{uuid.uuid4().hex[:8]}")
         deletes = check_deletes(self.inputs.delete_requests, self.inputs.collections)
         (deletes.where(F.col("reason").isNotNull()).select("req_id", "batch_no", "collection", "kind", "reason")
          .write.parquet(f"{self.store_root}/_quarantine/deletes-{uuid.uuid4().hex[:8]}"))
@@ -130,12 +138,8 @@ class Workspace:
         """Committed current records with vectors embedded from their texts."""
 
         def build() -> CollectionStore:
-            state = collection_state(
-                self.inputs.doc_feed, self.inputs.delete_requests, self.inputs.collections,
-                embedder=default_embedder, info=self.info,
-            )
-            store = CollectionStore(self.spark, self.store_root + "-text")
-            store.write(state, self.writable_names)
-            return store
+            text = Workspace(self.spark, self.data_dir, self.store_root + "-text", reuse=False)
+            text.ingest(embedder=default_embedder)
+            return text.store
 
         return self._committed("text", build)
