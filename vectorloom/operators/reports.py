@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vectorloom.functions.metadata import MAP_STRING, MAP_VARIANT, canonical_json, json_type, match_filters, parse_object
-from vectorloom.operators.ingest import valid_requests, with_ids
+from vectorloom.functions.metadata import MAP_STRING, MAP_VARIANT, canonical_json, json_type, match_filters
+from vectorloom.operators.ingest import valid_requests
 from vectorloom.operators.validate import check_deletes, check_feed
 from vectorloom.session import materialize, sized_broadcast
 
