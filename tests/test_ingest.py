@@ -193,3 +193,16 @@ def test_duplicate_vector_groups(spark, sf001):
         if len(g) >= 2:
             want[(coll, min(g.id))] = (len(g), g.text.nunique())
     assert {(r.collection, r.first_id): (r.n_records, r.n_texts) for r in got.itertuples(index=False)} == want
+
+
+def test_open_and_save_edge_names(spark, sf001):
+    from vectorloom.sources.schemas import RECORD_COLUMNS
+
+    for name in ["../shared", "Tmp Import", "never_written", "support_kb"]:
+        got = ingest_jobs.collection_open(spark, sf001, name=name)
+        assert got.columns == RECORD_COLUMNS
+        rows = got.count()
+        assert (rows > 0) == (name == "support_kb")
+    saved = ingest_jobs.collection_save(spark, sf001).toPandas()
+    state = ingest_jobs.collection_state(spark, sf001).toPandas()
+    assert _keys(saved) == _keys(state) and len(saved) == len(state)
