@@ -263,3 +263,30 @@ def test_kernel_matches_brute_force_with_many_ties(chunk, ks):
         assert np.allclose(mine.distance, expect)
         for cid, v in zip(mine.id, mine.vec):
             assert np.allclose(v, X[ids.index(cid)])
+
+
+def test_collection_settings_reasons(spark):
+    import datetime as dt
+
+    from vectorloom.operators.validate import check_collections
+    from vectorloom.sources.schemas import COLLECTIONS
+
+    t = dt.datetime(2026, 1, 1)
+    rows = [
+        ("ok", 4, None, False, None, None, t),
+        ("ok2", None, "l2_squared", True, '{"cells": 8}', '{"ef_search": 40, "num_threads": 2}', t),
+        ("bad name", 4, "l2", False, None, None, t),
+        ("m", 4, "cosine", False, None, None, t),
+        ("i", 4, "l2", False, "[1, 2]", None, t),
+        ("s1", 4, "l2", False, "{}", "{oops", t),
+        ("s2", 4, "l2", False, "{}", '{"ef_search": 0}', t),
+        ("s3", 4, "l2", False, "{}", '{"ef_search": 2.5}', t),
+        ("s4", 4, "l2", False, "{}", '{"ef_search": "10"}', t),
+    ]
+    got = {r["collection"]: (r["valid"], r["reason"])
+           for r in check_collections(spark.createDataFrame(rows, COLLECTIONS)).collect()}
+    assert got == {
+        "ok": (True, None), "ok2": (True, None), "bad name": (False, "bad_name"), "m": (False, "bad_metric"),
+        "i": (False, "bad_index_params"), "s1": (False, "bad_search_params"), "s2": (False, "bad_search_params"),
+        "s3": (False, "bad_search_params"), "s4": (False, "bad_search_params"),
+    }
