@@ -290,3 +290,32 @@ def test_collection_settings_reasons(spark):
         "i": (False, "bad_index_params"), "s1": (False, "bad_search_params"), "s2": (False, "bad_search_params"),
         "s3": (False, "bad_search_params"), "s4": (False, "bad_search_params"),
     }
+
+
+def test_delete_request_reasons(spark):
+    import datetime as dt
+
+    from vectorloom.operators.validate import check_deletes
+    from vectorloom.sources.schemas import COLLECTIONS, DELETE_REQUESTS
+
+    t = dt.datetime(2026, 1, 1)
+    colls = spark.createDataFrame([("c", 2, "l2", False, None, None, t)], COLLECTIONS)
+    rows = [
+        (1, 0, "c", "ids", ["a"], None, t),
+        (2, 0, "c", "ids", [], None, t),
+        (3, 0, "c", "IDS", ["a"], None, t),
+        (4, 0, "c", None, None, None, t),
+        (5, 0, "c", "ids", ["a"], '{"k": 1}', t),
+        (6, 0, "c", "ids", None, None, t),
+        (7, 0, "c", "filter", None, "{}", t),
+        (8, 0, "c", "filter", None, '["source", "faq"]', t),
+        (9, 0, "c", "filter", None, "{oops", t),
+        (10, 0, "c", "filter", None, '{"lang": null}', t),
+        (11, 0, "other", "all", None, None, t),
+        (12, 0, "c", "all", None, None, t),
+        (13, 0, "c", "filter", None, None, t),
+    ]
+    got = {r["req_id"]: r["reason"] for r in check_deletes(spark.createDataFrame(rows, DELETE_REQUESTS), colls).collect()}
+    assert got == {1: None, 2: None, 3: "bad_kind", 4: "bad_kind", 5: "ids_with_filter", 6: "null_ids",
+                   7: "bad_filter", 8: "bad_filter", 9: "bad_filter", 10: None, 11: "unknown_collection",
+                   12: None, 13: "bad_filter"}
