@@ -319,3 +319,27 @@ def test_delete_request_reasons(spark):
     assert got == {1: None, 2: None, 3: "bad_kind", 4: "bad_kind", 5: "ids_with_filter", 6: "null_ids",
                    7: "bad_filter", 8: "bad_filter", 9: "bad_filter", 10: None, 11: "unknown_collection",
                    12: None, 13: "bad_filter"}
+
+
+def test_query_vector_reasons(spark):
+    import datetime as dt
+
+    from vectorloom.operators.validate import check_query_vectors
+    from vectorloom.sources.schemas import QUERY_VECTORS
+
+    t = dt.datetime(2026, 1, 1)
+    info = spark.createDataFrame([("c", 2, "l2")], "collection string, dim int, metric string")
+    rows = [
+        (1, "c", [0.0, 0.0], 0, t),
+        (2, "c", [1.0, 2.0], -3, t),
+        (3, "x", [1.0, 2.0], None, t),
+        (4, "c", None, None, t),
+        (5, "c", [], None, t),
+        (6, "c", [1.0], None, t),
+        (7, "c", [float("nan"), 1.0], None, t),
+        (8, "c", [float("inf"), 1.0], None, t),
+    ]
+    got = {r["query_id"]: r["reason"]
+           for r in check_query_vectors(spark.createDataFrame(rows, QUERY_VECTORS), info).collect()}
+    assert got == {1: None, 2: None, 3: "unknown_collection", 4: "null_vector", 5: "bad_length", 6: "bad_length",
+                   7: "non_finite", 8: "non_finite"}
