@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.llm import bpe, line_dedup, mixing, neighbour_partitions, quality, segment_search, sharding, simhash, token_files, warc
-from vectorloom.session import new_run_dir, ship_package
+from vectorloom.session import materialize, new_run_dir, ship_package
 
 # Share of the tokens that each language is to have in the training mixture.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
@@ -51,7 +51,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives, read them back, and list each page's capture."""
     path = new_run_dir(spark, "archives")
     warc.write_archives(_table(spark, data_dir, "pages"), path)
-    captures = warc.page_captures(warc.read_records(spark, path, with_payload=False))
+    captures = warc.page_captures(materialize(warc.read_records(spark, path, with_payload=False), "archive-records"))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("refers_to_page").alias("refers_to"),
                            "target_uri", "requests", "metadata")
 
