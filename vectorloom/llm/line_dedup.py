@@ -81,6 +81,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     at = F.struct("doc_id", "text_key", "first")
     earliest = own.groupBy("digest").agg(F.min(at).alias("earliest"), F.max(at).alias("latest"))
     earliest = earliest.where("earliest <> latest").select(F.col("digest").alias("same"), "earliest")
+    earliest = materialize(earliest, "line-first-places")  # a plain scan lets Spark split the join where a passage is very common
     later = own.join(earliest, F.col("digest") == F.col("same")).where(at > F.col("earliest"))
     return later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
