@@ -74,15 +74,16 @@ def decode_block(states: bytes, words: bytes, n: int, table: Frequencies) -> np.
 
 
 class WordIds(dict):
-    """The ids of a word, packed in 32 bits each, asked of the tokenizer when the word is first seen.
+    """The ids of a word, packed as ``kind``, asked of the tokenizer when the word is first seen.
 
     Words met since the last but one time that ``remembered`` words had come together are kept.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 250_000) -> None:
+    def __init__(self, tokenizer: str, kind: str, remembered: int = 250_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered, self.older = Tokenizer.from_str(tokenizer), remembered, {}
+        self.kind = np.dtype(kind)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
@@ -109,17 +110,24 @@ class WordIds(dict):
             ids = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return np.array(ids, self.kind).tobytes()
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer: str) -> WordIds:
+def word_ids(tokenizer: str, kind: str) -> WordIds:
     """One per Python worker, so that later tasks find its words."""
-    return WordIds(tokenizer)
+    return WordIds(tokenizer, kind)
 
 
-def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id, ids``: the ids of every whole text, packed as little-endian unsigned 32-bit integers, and ``end_id``.
+def packing(tokenizer: str, end_id: int) -> str:
+    """The shortest unsigned integers that hold every id: half the size for most vocabularies."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def tokenized(documents: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id, ids``: the ids of every whole text and ``end_id``, packed as ``kind``.
 
     ``tokenizer`` is the JSON text of a byte-level tokenizer that ignores white space and case and parts letters from
     marks, so that texts can be cut at blanks and line ends and each different word is encoded once.  A null text counts as an empty one.
@@ -127,7 +135,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
+        known, end = word_ids(tokenizer, kind), np.array([end_id], kind).tobytes()
         for texts in batches:
             yield pd.Series([b"".join(map(known.__getitem__, x.replace("\n", " ").split(" "))) + end
                              if isinstance(x, str) else end for x in texts])
@@ -135,13 +143,13 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return documents.select("doc_id", encode.asNondeterministic()("text").alias("ids"))
 
 
-def id_frequencies(tokens: DataFrame) -> Frequencies:
+def id_frequencies(tokens: DataFrame, kind: str) -> Frequencies:
     """Counts over all documents; one row per id reaches the driver, at most 2 ** PRECISION."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            own = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4"), minlength=len(total))
+            own = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind), minlength=len(total))
             own[:len(total)] += total
             total = own
         seen = np.flatnonzero(total)
@@ -152,34 +160,34 @@ def id_frequencies(tokens: DataFrame) -> Frequencies:
     return Frequencies(found["id"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
 
 
-def write_token_files(tokens: DataFrame, path: str, table: Frequencies) -> None:
+def write_token_files(tokens: DataFrame, path: str, table: Frequencies, kind: str) -> None:
     """Write ``tokens`` (``doc_id, ids``) below ``path`` in ascending order of doc_id.
 
     Files hold ranges of doc_id in their order, and blocks of whole documents, of BLOCK_IDS ids or a little
     more.  A block has its documents' ids and lengths, its checkpoint, its words and a checksum.
     Null doc_ids come first; rows that repeat a doc_id are written one after another.
     """
-    id_type = tokens.schema["doc_id"].dataType
+    id_type, width = tokens.schema["doc_id"].dataType, np.dtype(kind).itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, block, doc_ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def packed() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.frombuffer(b"".join(held), kind).astype("<u4")
             states, words = encode_block(ids, table)
             return pa.RecordBatch.from_pylist([{
-                "file": file, "block": block, "n_ids": len(ids), "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in held],
+                "file": file, "block": block, "n_ids": len(ids), "doc_ids": doc_ids, "lengths": [len(x) // width for x in held],
                 "states": states, "words": words, "checksum": zlib.crc32(ids.tobytes()),
             }], schema=pa.schema([
-                ("file", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(kind)),
+                ("file", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(id_kind)),
                 ("lengths", pa.list_(pa.int32())), ("states", pa.binary()), ("words", pa.binary()), ("checksum", pa.int64())]))
 
         for batch in batches:
-            kind = batch["doc_id"].type
+            id_kind = batch["doc_id"].type
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
                 doc_ids.append(doc_id)
                 held.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // width
                 if size >= BLOCK_IDS:
                     yield packed()
                     block, doc_ids, held, size = block + 1, [], [], 0
@@ -227,7 +235,8 @@ def read_token_files(spark: SparkSession, path: str, table: Frequencies) -> Data
 
 def token_table(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> DataFrame:
     """Tokenise ``documents`` (``doc_id``, ``text``), write the ids to files below ``path`` and list them from there."""
-    tokens = materialize(tokenized(documents, tokenizer, end_id), "token-ids")
-    table = id_frequencies(tokens)
-    write_token_files(tokens, path, table)
+    kind = packing(tokenizer, end_id)
+    tokens = materialize(tokenized(documents, tokenizer, end_id, kind), "token-ids")
+    table = id_frequencies(tokens, kind)
+    write_token_files(tokens, path, table, kind)
     return read_token_files(documents.sparkSession, path, table)
