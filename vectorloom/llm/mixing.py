@@ -59,8 +59,11 @@ def fit_domains(labelled: DataFrame, rows: int = 2000, seed: int = 0) -> DomainM
 
     Rows without a domain are left out.  Only this bounded sample reaches the driver.
     """
-    drawn = (labelled.where("domain is not null").select("text", "domain", F.xxhash64(F.lit(seed), "text").alias("order"))
-             .orderBy("order", "domain").limit(rows).toPandas())
+    order = F.xxhash64(F.lit(seed), "text")
+    labelled = labelled.where("domain is not null").select("text", "domain", order.alias("order"))
+    # The last place in the sample first, so that only texts of the sample leave their tasks.
+    last = labelled.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
+    drawn = labelled.where(F.col("order") <= F.lit(last)).orderBy("order", "domain").limit(rows).toPandas()
     if drawn.empty:
         raise ValueError("no row of the labelled table has a domain")
     return train_domains([encoded(x) for x in drawn["text"]], list(drawn["domain"]))
@@ -82,7 +85,7 @@ def expected_tokens(model: DomainModel, text: str | Column = "text") -> Column:
 
 
 def document_rates(documents: DataFrame, model: DomainModel, weights: dict[str, float], total: float | None = None,
-                   least: float = 0.0, tolerance: float = 1e-6) -> DataFrame:
+                   least: float = 0.0, tolerance: float = 1e-4) -> DataFrame:
     """How often to use each document so that expected domain tokens match target weights.
 
     Minimises the squared distance between the expected tokens of each domain, summed over documents
@@ -93,7 +96,8 @@ def document_rates(documents: DataFrame, model: DomainModel, weights: dict[str,
     tokens at which no domain has to fall below rate ``least``, or with ``least`` 0 to all tokens.
 
     Returns ``doc_id, tokens, expected, rate``.  A domain without weight gets 0; weights are scaled to
-    sum 1.  A document without words has no influence and keeps the starting rate, at least ``least``.
+    sum 1.  Steps end when they bring totals less than ``tolerance`` of all tokens closer, which is far below what using
+    documents a whole number of times adds.  A document without words has no influence and keeps the starting rate, which is ``least`` if that isn't 0.
     Repeated rows are rated one by one; an empty table gives no rows.
     """
     if least < 0 or not any(weights.get(d, 0) > 0 for d in model.domains) or min(weights.values()) < 0:
@@ -111,7 +115,8 @@ def document_rates(documents: DataFrame, model: DomainModel, weights: dict[str,
     have, overlap = found[:len(n)], np.linalg.pinv(found[len(n):].reshape(len(n), len(n)), rcond=1e-9)
     if total is None:
         total = max(have.sum(), least * max((h / s for h, s in zip(have, share) if s > 0), default=0))
-    goal, start = total * share, max(least, total / have.sum() if have.sum() else least)
+    # From the lowest rates allowed, steps mostly lead upwards and seldom against the bound.
+    goal, start = total * share, least or (total / have.sum() if have.sum() else 1.0)
 
     steps: list[np.ndarray] = []
 
