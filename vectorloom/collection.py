@@ -87,7 +87,7 @@ class Collection:
     def add_texts(self, texts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
         """Embed and upsert ``texts`` (``text`` plus optional ``metadata``, ``id``, ``pos``).
 
-        ``ids`` (``pos, id``) beats an ``id`` column.  Missing ids get fresh
+        ``ids`` (``pos, id``) beats an ``id`` column; it needs texts with a ``pos`` and one row for each of them.  Missing ids get fresh
         UUIDs (equal texts get distinct ids).  Metadata must be JSON objects;
         null becomes ``{}``.  Within the batch the highest ``pos`` of an id
         wins.  Returns ``pos, id`` of the written batch.
@@ -102,6 +102,12 @@ class Collection:
             (F.col("pos") if "pos" in cols else F.lit(0)).cast("long").alias("pos"),
         )
         if ids is not None:
+            if "pos" not in cols:
+                raise ValueError("ids can only be matched to texts with a 'pos' column")
+            here, given = (df.groupBy(F.col("pos").cast("long").alias("pos")).count() for df in (texts, ids))
+            if here.join(given.withColumnRenamed("count", "given"), "pos", "full_outer").where(
+                    ~(F.col("count").eqNullSafe(F.lit(1)) & F.col("given").eqNullSafe(F.lit(1)))).limit(1).count():
+                raise ValueError("ids must name each text's pos exactly once")
             batch = batch.join(ids.select(F.col("pos").cast("long"), F.col("id").alias("call_id")), "pos", "left")
             batch = batch.withColumn("given_id", F.coalesce("call_id", "given_id")).drop("call_id")
         bad = batch.where(F.col("text").isNull() | (F.col("metadata").isNotNull()

@@ -33,19 +33,29 @@ def parse_object(col: Column) -> Column:
 
 
 def is_json_object(col: Column) -> Column:
-    """True when the text is a well-formed JSON object (null input gives null)."""
-    return F.startswith(F.schema_of_variant(F.try_parse_json(col)), F.lit("OBJECT"))
+    """True when the text is a well-formed JSON object (null input gives null).
+
+    The parser ignores what follows the first value, so the text must also parse as an element
+    of a list and as a value of an object: no other text completes both.
+    """
+    kind = lambda text, name: F.startswith(F.schema_of_variant(F.try_parse_json(text)), F.lit(name))
+    listed, held = F.concat(F.lit("["), col, F.lit("]")), F.concat(F.lit('{"v":'), col, F.lit("}"))
+    return F.when(col.isNotNull(), F.coalesce(
+        kind(col, "OBJECT") & kind(listed, "ARRAY") & kind(held, "OBJECT"), F.lit(False)))
 
 
 def canonical_value(v: Column) -> Column:
     """Type-tagged canonical string of one JSON value; null for JSON null or a missing value."""
     t = F.schema_of_variant(v)
     as_double = F.try_variant_get(v, "$", "double") + F.lit(0.0)  # folds -0.0 into 0.0
+    # Whole numbers are compared as such: doubles can't tell large ones apart.
+    whole = F.when(t.rlike("^(TINYINT|SMALLINT|INT|BIGINT)"), F.try_variant_get(v, "$", "bigint")).when(
+        (as_double == F.floor(as_double)) & (F.abs(as_double) < 9.2e18), as_double.cast("bigint"))
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
         .when(t == "STRING", F.concat(F.lit("s:"), F.try_variant_get(v, "$", "string")))
         .when(t == "BOOLEAN", F.concat(F.lit("b:"), F.to_json(v)))
-        .when(t.rlike(_NUMERIC_TYPES), F.concat(F.lit("n:"), as_double.cast("string")))
+        .when(t.rlike(_NUMERIC_TYPES), F.concat(F.lit("n:"), F.coalesce(whole.cast("string"), as_double.cast("string"))))
         .otherwise(F.concat(F.lit("j:"), F.to_json(v)))
     )
 

@@ -66,6 +66,7 @@ class Retriever:
 
     def invoke(self, questions: DataFrame, k: int | None = None, **options) -> DataFrame:
         opts = {**self.search_kwargs, **options}
+        validate_settings(self.search_type, opts)
         kk = k if k is not None else opts.get("k", self.k)
         filt = opts.get("filter")
         if kk <= 0:
