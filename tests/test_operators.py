@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.functions.embedder import HashingEmbedder, embed_batch, embed_column
 from vectorloom.functions.metadata import filter_predicate, match_filters, parse_object
+from vectorloom.operators import knn
 from vectorloom.operators.knn import nearest, top_k_block
 from vectorloom.operators.mmr import greedy_picks
 from vectorloom.operators.topn import top_n_per_group
@@ -176,7 +177,8 @@ def test_kernel_ties_self_and_radius():
     assert set(near[near.query_id == 2].id) == {"a", "b"}
 
 
-def test_nearest_matches_brute_force_across_blocks(spark):
+@pytest.mark.parametrize("limits", [{}, {"MERGE_BLOCKS": 2, "BLOCK_HITS": 50}, {"WINDOW_K": 100}, {"CHUNK_CELLS": 1000}])
+def test_nearest_matches_brute_force_across_blocks(spark, monkeypatch, limits):
     rng = np.random.default_rng(7)
     X = rng.normal(size=(300, 8)).astype(np.float32)
     X[10] = X[11]  # an exact duplicate vector under another id
@@ -186,6 +188,8 @@ def test_nearest_matches_brute_force_across_blocks(spark):
     questions = spark.createDataFrame(
         [(i, "c", "g", Q[i].tolist(), [0, 1, 5, 400][i % 4], "l2") for i in range(len(Q))],
         "query_id long, collection string, grp string, qvec array<float>, k int, metric string")
+    for name, value in limits.items():
+        monkeypatch.setattr(knn, name, value)
     got = nearest(questions, vectors, question_block_rows=4, vector_block_rows=37).toPandas()
     for i in range(len(Q)):
         k = [0, 1, 5, 400][i % 4]
@@ -196,6 +200,23 @@ def test_nearest_matches_brute_force_across_blocks(spark):
         assert np.allclose(mine.distance, [x for x, _ in want])
 
 
+def test_only_vectors_of_the_question_length_are_candidates(spark):
+    vectors = spark.createDataFrame([("g", "a", [1.0, 0.0]), ("g", "b", [1.0, 0.0, 0.0]), ("g", "c", None), ("h", "d", [2.0])],
+                                    "grp string, id string, vec array<float>")
+    questions = spark.createDataFrame(
+        [(1, "g", "g", [0.0, 0.0]), (2, "g", "g", [0.0, 0.0, 1.0]), (3, "g", "g", None), (4, "h", "h", [0.0]), (5, "h", "h", [0.0, 0.0])],
+        "query_id long, collection string, grp string, qvec array<float>").withColumns({"k": F.lit(3), "metric": F.lit("l2")})
+    assert sorted((r.query_id, r.id) for r in nearest(questions, vectors).collect()) == [(1, "a"), (2, "b"), (4, "d")]
+
+
+def test_top_n_beyond_the_map_side_limit(spark):
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(3)] + [(None, 7)]
+    got = top_n_per_group(spark.createDataFrame(rows, "g string, pos long"), ["g"], ["pos"], F.lit(2000)).toPandas()
+    assert sorted(got[got.g == "hot"].pos) == list(range(2000))
+    assert (got[got.g == "hot"]["rank"] == got[got.g == "hot"].pos + 1).all()
+    assert len(got[got.g == "cold"]) == 3 and list(got[got.g.isna()]["rank"]) == [1]
+
+
 def test_top_n_per_group(spark):
     rows = [("hot", i, i % 7) for i in range(500)] + [("cold", i, 0) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, pos long, x long")

@@ -6,11 +6,12 @@ filter): questions by ``hash(query_id)``, stored vectors by ``hash(id)``.  Each
 (question block, vector block) pair meets once in a cogrouped pandas task that
 computes the distance matrix with one matrix product and keeps only each
 question's k best -- after rescoring the near-ties exactly with the direct
-formula.  A final window over at most k x (vector blocks) rows per question
-merges the partial answers.
+formula.  Partial answers are merged in rounds, each over a bounded number of
+blocks; answers too long for one task get their ranks from range partitioning.
 
-Work per task is bounded by the block sizes, not by the data: a hot collection
-simply gets more blocks.  With few questions there is one question block per
+Work per task is bounded by the block sizes, not by the data or by k: a hot
+collection simply gets more blocks, and questions that ask for many neighbours
+get smaller ones.  Only vectors of a question's own length are its candidates.  With few questions there is one question block per
 group and every stored vector is shuffled once; with many questions each vector
 is sent to every question block of its group (block nested loop), which is what
 exact search costs -- budgeted search (``ann``) cuts it.
@@ -34,22 +35,21 @@ from vectorloom.session import sized_broadcast
 
 QUESTION_BLOCK_ROWS = 4096
 VECTOR_BLOCK_ROWS = 4096
-# Questions of a group are cut into at most this many blocks; each stored
-# vector is sent once per question block, so this bounds the replication.
-MAX_QUESTION_BLOCKS = 256
-# Distance-matrix entries per chunk (questions x vectors), about 128 MB of doubles.
+# Hits that one pair of blocks may return; beyond it the questions get smaller blocks.
+BLOCK_HITS = 1 << 22
+# Numbers per temporary array of a kernel, about 128 MB of doubles.
 CHUNK_CELLS = 1 << 24
-# A group's vectors are cut into at most this many blocks (blocks grow beyond
-# VECTOR_BLOCK_ROWS for huge groups), which bounds the merge per question to
-# MAX_VECTOR_BLOCKS x k rows.  Kernels scan a block CHUNK_ROWS vectors at a time.
-MAX_VECTOR_BLOCKS = 1024
+# Kernels scan a block this many vectors at a time.
 CHUNK_ROWS = 8192
+# Partial answers of one question merged by one task in each round.
+MERGE_BLOCKS = 256
+# Longer answers are ranked by range partitioning, so that no task holds a whole one.
+WINDOW_K = 10_000
 # Extra candidates per question rescored exactly in each chunk, to absorb
 # near-ties around the k-th distance without a per-question pass.
 SPARE = 8
 
 
-
 def _partial_schema(key_type: T.DataType, with_vectors: bool) -> T.StructType:
     fields = [
         T.StructField("query_id", key_type),
@@ -72,19 +72,40 @@ def _stack(values) -> np.ndarray:
 def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chunk_rows: int = CHUNK_ROWS) -> pd.DataFrame:
     """k best stored vectors of one vector block for each question of one question block.
 
-    The block is scanned in chunks of ``chunk_rows`` vectors.  Per chunk, one
-    matrix product gives approximate squared distances for every question;
-    ``argpartition`` takes each question's k (+ spare) closest, these are
-    rescored exactly with the direct formula and merged with the running best
-    by (distance, id) -- all vectorised over the question block.  A question
-    whose spares are all within rounding of its k-th distance (many exact
-    ties) is finished by the per-question path, which keeps every tie.  With a
+    Questions meet the vectors of their own length only.  Those with similar k are
+    searched together, as many at a time as keep the temporary arrays small.  With a
     ``radius`` column every vector within that distance is kept instead.
     """
-    if qdf.empty or cdf.empty:
-        return _frame(qdf, [], [], [], [], [], [], with_vectors)
-    if "radius" in qdf:
-        return _within_block(qdf, cdf, with_vectors, chunk_rows)
+    parts = []
+    lengths = cdf["vec"].map(len)
+    for length, same in qdf.groupby(qdf["qvec"].map(len), sort=False):
+        fits = lengths == length
+        stored = cdf if fits.all() else cdf[fits]
+        if stored.empty:
+            continue
+        if "radius" in qdf:
+            parts.append(_within_block(same, stored, with_vectors, chunk_rows))
+            continue
+        same = same.sort_values("k", ascending=False, kind="stable")
+        at = 0
+        while at < len(same):
+            deepest = min(int(same["k"].iat[at]), len(stored)) + SPARE
+            size = max(1, CHUNK_CELLS // (deepest * max(length, 1)))
+            parts.append(_nearest_in_block(same.iloc[at:at + size], stored, with_vectors, chunk_rows))
+            at += size
+    return pd.concat(parts, ignore_index=True) if parts else _frame(qdf, [], [], [], [], [], [], with_vectors)
+
+
+def _nearest_in_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chunk_rows: int) -> pd.DataFrame:
+    """The block is scanned in chunks of ``chunk_rows`` vectors.
+
+    Per chunk, one matrix product gives approximate squared distances for every
+    question; ``argpartition`` takes each question's k (+ spare) closest, these
+    are rescored exactly with the direct formula and merged with the running
+    best by (distance, id) -- all vectorised over the questions.  A question
+    whose spares are all within rounding of its k-th distance (many exact
+    ties) is finished by the per-question path, which keeps every tie.
+    """
     Q = _stack(qdf["qvec"].values)
     qn = (Q * Q).sum(axis=1)
     nq = Q.shape[0]
@@ -154,40 +175,31 @@ def _within_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chun
     """Every stored vector within each question's ``radius`` (range search)."""
     Q = _stack(qdf["qvec"].values)
     qn = (Q * Q).sum(axis=1)
-    ids_all = cdf["id"].to_numpy(dtype=object)
-    vec_col = cdf["vec"].values
-    self_ids = qdf["self_id"].to_numpy(dtype=object) if "self_id" in qdf else None
+    ids, vec_col = cdf["id"].to_numpy(dtype=object), cdf["vec"].values
     squared = qdf["metric"].to_numpy(dtype=object) == "l2_squared"
     radius = qdf["radius"].to_numpy(dtype=np.float64)
-    ks = qdf["k"].to_numpy()
-    out_q, out_c, out_id, out_d, out_k, out_v = [], [], [], [], [], []
-    qids = qdf["query_id"].to_numpy()
-    qcoll = qdf["collection"].to_numpy(dtype=object)
-    for start in range(0, len(ids_all), chunk_rows):
-        ids = ids_all[start:start + chunk_rows]
+    limit = np.where(squared, radius, radius * radius)
+    own = qdf["self_id"].to_numpy(dtype=object) if "self_id" in qdf else None
+    chunk_rows = min(chunk_rows, max(64, CHUNK_CELLS // len(Q)))
+    pairs = max(1, CHUNK_CELLS // max(Q.shape[1], 1))
+    found = []
+    for start in range(0, len(ids), chunk_rows):
         X = _stack(vec_col[start:start + chunk_rows])
         xn = (X * X).sum(axis=1)
-        approx = qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T)
         tol = 1e-9 * (1.0 + qn + xn.max())
-        for i in range(Q.shape[0]):
-            limit = radius[i] if squared[i] else radius[i] * radius[i]
-            cand = np.nonzero(approx[i] <= limit + tol[i])[0]
-            if len(cand) == 0:
-                continue
-            d = X[cand] - Q[i]
-            ex = (d * d).sum(axis=1)
-            ok = ex <= limit if squared[i] else np.sqrt(ex) <= radius[i]
-            if self_ids is not None and self_ids[i] is not None:
-                ok &= ids[cand] != self_ids[i]
-            for sq, cid, jj in zip(ex[ok].tolist(), ids[cand][ok].tolist(), (cand[ok] + start).tolist()):
-                out_q.append(qids[i])
-                out_c.append(qcoll[i])
-                out_id.append(cid)
-                out_d.append(sq if squared[i] else math.sqrt(sq))
-                out_k.append(ks[i])
-                if with_vectors:
-                    out_v.append(np.asarray(vec_col[jj], dtype=np.float32))
-    return _frame(qdf, out_q, out_c, out_id, out_d, out_k, out_v, with_vectors)
+        near_q, near_v = np.nonzero(qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T) <= (limit + tol)[:, None])
+        for at in range(0, len(near_q), pairs):
+            i, j = near_q[at:at + pairs], near_v[at:at + pairs]
+            dist = ((X[j] - Q[i]) ** 2).sum(axis=1)
+            dist = np.where(squared[i], dist, np.sqrt(dist))
+            ok = dist <= radius[i]
+            if own is not None:
+                ok &= ids[j + start] != own[i]
+            found.append((i[ok], j[ok] + start, dist[ok]))
+    i, j, dist = (np.concatenate(column) for column in zip(*found)) if found else (np.zeros(0, int),) * 3
+    vecs = [np.asarray(vec_col[x], dtype=np.float32) for x in j] if with_vectors else []
+    return _frame(qdf, qdf["query_id"].to_numpy()[i], qdf["collection"].to_numpy(dtype=object)[i], ids[j], dist,
+                  qdf["k"].to_numpy()[i], vecs, with_vectors)
 
 
 def _frame(qdf, out_q, out_c, out_id, out_d, out_k, out_v, with_vectors) -> pd.DataFrame:
@@ -221,21 +233,27 @@ def nearest(
     probed cell); answers are merged per ``query_id``.
     vectors: ``grp, id string, vec array<float>``; ids unique within a group.
     Returns ``query_id, collection, rank, id, distance`` (+ ``vec`` when ``with_vectors``);
-    a question gets min(k, candidates) rows, none when k <= 0.
+    a question gets min(k, candidates) rows, none when k <= 0 or its vector is null.
     """
     ranged = "radius" in questions.columns
     if ranged:
         questions = questions.withColumn("k", F.lit(2**31 - 1))
-    questions = questions.where(F.col("k") > 0)
-    q_counts = questions.groupBy("grp").agg(F.count(F.lit(1)).alias("nq"))
+    questions = questions.where((F.col("k") > 0) & F.col("qvec").isNotNull())
+    vectors = vectors.where(F.col("vec").isNotNull())
+    q_counts = questions.groupBy("grp").agg(
+        F.count(F.lit(1)).alias("nq"), F.max("k").alias("deepest"), F.max("collection").alias("collection"),
+        F.sum(F.least("k", F.lit(vector_block_rows)).cast("long")).alias("hits"))
     v_counts = vectors.groupBy("grp").agg(F.count(F.lit(1)).alias("nv"))
-    blocks = sized_broadcast(
-        q_counts.join(v_counts, "grp").select(
-            "grp",
-            F.least(F.ceil(F.col("nq") / question_block_rows), F.lit(MAX_QUESTION_BLOCKS)).cast("int").alias("nqb"),
-            F.least(F.ceil(F.col("nv") / vector_block_rows), F.lit(MAX_VECTOR_BLOCKS)).cast("int").alias("nvb"),
-        )
-    )
+    blocks = sized_broadcast(q_counts.join(v_counts, "grp").select(
+        "grp", "collection", "deepest",
+        F.greatest(F.ceil(F.col("nq") / question_block_rows), F.ceil(F.col("hits") / BLOCK_HITS)).cast("int").alias("nqb"),
+        F.ceil(F.col("nv") / vector_block_rows).cast("int").alias("nvb"),
+    ))
+    # A question's groups all lie in its collection, so this bounds its partial answers.
+    most = blocks.groupBy("collection").agg(F.sum("nvb").alias("parts"), F.max("deepest").alias("deepest")).agg(
+        F.max("parts"), F.max("deepest")).first()
+    parts, deepest = most[0] or 0, most[1] or 0
+    blocks = blocks.select("grp", "nqb", "nvb")
     has_self = "self_id" in questions.columns
     q_cols = ["grp", "query_id", "collection", "qvec", "k", "metric"] + (["self_id"] if has_self else [])
     q_cols += ["radius"] if ranged else []
@@ -263,11 +281,14 @@ def nearest(
         .cogroup(vb.groupBy("grp", "qblock", "vblock"))
         .applyInPandas(kernel, schema)
     )
-    if ranged:
-        # Range search keeps every hit: a question may match a large share of
-        # a collection, so ranks come from range partitioning, not one window.
-        return positions(partial, "query_id", ["distance", "id"]).drop("k")
-    # At most k x (vector blocks) rows per question reach this window.
-    order = Window.partitionBy("query_id").orderBy("distance", "id")
-    ranked = partial.withColumn("rank", F.row_number().over(order))
+    by_distance = ["distance", "id"]
+    if ranged or deepest > WINDOW_K:
+        # A question may match a large share of a collection.
+        return positions(partial, "query_id", by_distance).where(F.col("rank") <= F.col("k")).drop("k")
+    while parts > MERGE_BLOCKS:
+        parts = -(-parts // MERGE_BLOCKS)
+        share = F.pmod(F.xxhash64("id"), F.lit(parts))
+        partial = partial.withColumn("rank", F.row_number().over(
+            Window.partitionBy("query_id", share).orderBy(*by_distance))).where(F.col("rank") <= F.col("k")).drop("rank")
+    ranked = partial.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*by_distance)))
     return ranked.where(F.col("rank") <= F.col("k")).drop("k")
