@@ -7,6 +7,7 @@ import sys
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from vectorloom.collection import Collection
 from vectorloom.retriever import Retriever
@@ -103,7 +104,6 @@ def test_retrievers(spark, tmp_path):
     with pytest.raises(ValueError):
         Retriever.from_corpus(spark, str(tmp_path), "never", texts=main_corpus(spark), embedder=None)
     assert Collection(spark, str(tmp_path), "never").records().count() == 0
-    assert math.isfinite(1.0)
 
 
 def test_collection_budgeted_search(spark, tmp_path):
@@ -121,9 +121,46 @@ def test_collection_budgeted_search(spark, tmp_path):
     exact = coll.similarity_search(qs, k=5).toPandas().sort_values(["query_id", "rank"])
     full = coll.approximate_search(qs, k=5, ef_search=10**9).toPandas().sort_values(["query_id", "rank"])
     assert list(exact.id) == list(full.id)
-    assert coll.build_index().table().count() == 8
+    assert coll.build_index().table.count() == 8
     some = coll.approximate_search(qs, k=5, ef_search=20, with_score=True).toPandas()
     assert set(some.query_id) == set(range(5)) and (some.groupby("query_id").size() == 5).all()
     assert docs.count() == 200
     with pytest.raises(ValueError):
         Collection(spark, str(tmp_path), "bad", Positional, search_params={"ef_search": 0})
+
+
+def test_cell_index_is_reopened_and_follows_writes(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(5)
+
+    def batch(ids, no):
+        return spark.createDataFrame(
+            [("kb", f"d{i:03d}", f"doc {i}", '{"even": %s}' % str(i % 2 == 0).lower(), rng.normal(size=4).tolist(), no, i) for i in ids],
+            "collection string, id string, text string, metadata string, embedding array<float>, batch_no long, pos long")
+
+    def both(coll, **kw):
+        found = [f(qs, k=5, **kw).toPandas().sort_values(["query_id", "rank"]) for f in (coll.similarity_search, everything)]
+        return [list(zip(df.query_id, df.id)) for df in found]
+
+    qs = spark.createDataFrame([(f"q{i}", rng.normal(size=4).tolist()) for i in range(4)] + [("none", None)],
+                               "query_id string, query_vector array<float>")
+    coll = Collection(spark, str(tmp_path), "kb", Positional, index_params={"cells": 5})
+    coll.upsert(batch(range(60), 0))
+    trained = coll.index()
+    again = Collection(spark, str(tmp_path), "kb", Positional)
+    assert again.index().path == trained.path
+    again.upsert(batch(range(50, 90), 1))
+    again.delete([f"d{i:03d}" for i in range(0, 90, 3)])
+    everything = lambda *a, **kw: again.approximate_search(*a, ef_search=10**6, **kw)
+    exact, budgeted = both(again)
+    assert exact == budgeted and len(exact) == 20
+    exact, budgeted = both(again, filter_spec={"even": True})
+    assert exact == budgeted and len(exact) == 20
+    assert all(np.allclose(again.index().centroids["kb"], C) for C in trained.centroids.values())
+    asked = []
+    monkeypatch.setattr(again, "approximate_search", lambda *a, **kw: asked.append(a[1:]) or coll.records())
+    again.as_retriever("similarity", k=5).invoke(qs, ef_search=7)
+    assert asked == [(5, 7)]
+    for wrong in ([1.0], [], None, [1.0, 2.0, 3.0, math.nan]):
+        bad = batch([1], 2).withColumn("embedding", F.lit(None).cast("array<float>") if wrong is None else F.array(*map(F.lit, wrong)).cast("array<float>"))
+        with pytest.raises(ValueError):
+            again.upsert(bad)

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from vectorloom.functions.embedder import HashingEmbedder, embed_column
 from vectorloom.functions.metadata import is_json_object, parse_filter
 from vectorloom.operators import lookup
+from vectorloom.operators.ann import CellIndex
 from vectorloom.operators.ingest import latest_versions
 from vectorloom.operators.knn import nearest
 from vectorloom.operators.mmr import DEFAULT_FETCH_K, DEFAULT_LAMBDA, mmr
 from vectorloom.operators.search import (
     DEFAULT_K, HIT_COLUMNS, SCORED_COLUMNS, attach_documents, record_vectors, where_metadata,
 )
-from vectorloom.functions.vectors import relevance_score
+from vectorloom.functions.vectors import has_non_finite, relevance_score
 from vectorloom.session import materialize, ship_package
 from vectorloom.sources.schemas import RECORD_COLUMNS
 from vectorloom.sources.store import CollectionStore, check_name
@@ -134,7 +135,18 @@ class Collection:
         return self.add_texts(documents, ids)
 
     def upsert(self, records: DataFrame) -> None:
-        """Insert or replace whole records by id; the newest (batch_no, pos) wins."""
+        """Insert or replace whole records by id; the newest (batch_no, pos) wins.
+
+        Every vector must be finite and as long as those already stored.
+        """
+        vec, length = F.col("embedding"), F.size("embedding")
+        new = records.agg(F.min(length).alias("shortest"), F.max(length).alias("longest"),
+                          F.bool_or(vec.isNull() | (length == 0) | has_non_finite(vec)).alias("bad")).first()
+        stored = self.records().select(length.alias("n")).first()
+        if new["bad"] or new["shortest"] != new["longest"]:
+            raise ValueError("vectors must be finite numbers and all of one length")
+        if stored is not None and new["longest"] is not None and new["longest"] != stored["n"]:
+            raise ValueError(f"vectors must have {stored['n']} numbers like those stored, not {new['longest']}")
         merged = latest_versions(self.records().unionByName(records.select(*RECORD_COLUMNS)))
         self.store.write(merged.select(*RECORD_COLUMNS), [self.name])
 
@@ -237,30 +249,50 @@ class Collection:
         return attach_documents(mmr(q, vectors), records).select(*HIT_COLUMNS)
 
     # -- cell index --------------------------------------------------------------
-    def build_index(self):
-        """Train the cell index over the current records (``index_params['cells']`` cells)."""
-        from vectorloom.operators.ann import CellIndex
-
+    def build_index(self) -> CellIndex:
+        """Train the cell index over the current records (``index_params['cells']`` cells) and write it beside them."""
         settings = self.spark.createDataFrame(
             [(self.name, json.dumps(self.index_params))], "collection string, index_params string")
-        self._index = CellIndex.train(self.records(), settings)
+        self._index = CellIndex.train(self.records(), settings, self.store.new_index_path(self.name))
         return self._index
 
+    def index(self) -> CellIndex:
+        """The cell index of the current records.
+
+        It is the one written beside them, by whatever session; after a write, the records get
+        their places among the cells known before; else it is trained.
+        """
+        written = self.store.index_path(self.name)
+        if written is None:
+            older = self._index or self._opened(self.store.index_path(self.name, newest_only=False))
+            if older is None or not older.centroids:
+                return self.build_index()
+            self._index = CellIndex.build(self.records(), older.centroids, self.store.new_index_path(self.name))
+        elif self._index is None or self._index.path != written:
+            self._index = self._opened(written)
+        return self._index
+
+    def _opened(self, path: str | None) -> CellIndex | None:
+        return None if path is None else CellIndex(self.spark, path)
+
     def approximate_search(self, questions: DataFrame, k: int = DEFAULT_K, ef_search: int | None = None,
-                           with_score: bool = False) -> DataFrame:
-        """Budgeted search through the cell index (built on first use).
+                           with_score: bool = False, filter_spec=None) -> DataFrame:
+        """Budgeted search through the cell index (built on first use, kept up with writes).
 
         Budget: ``ef_search`` of the call, else of ``search_params``, else
         max(10, k); never below k.  Distances are exact; a neighbour can be
         missed only when its cell was not probed.
         """
-        index = self._index or self.build_index()
+        if self.store.snapshot_path(self.name) is None:  # nothing to index
+            return self.similarity_search(questions, k, filter_spec, with_score)
         ef = ef_search if ef_search is not None else self.search_params.get("ef_search")
         q = self._questions(questions, k)
         budget = F.lit(ef) if ef is not None else F.greatest(F.lit(10), F.col("k"))
         q = q.withColumn("budget", F.greatest(budget, F.col("k")).cast("long"))
-        hits, _ = index.search(q.drop("grp"))
-        hits = attach_documents(hits, self.records())
+        records = self.records()
+        vectors = None if filter_spec is None else record_vectors(where_metadata(records, filter_spec))
+        hits, _ = self.index().search(q, vectors=vectors)
+        hits = attach_documents(hits, records)
         if with_score:
             return hits.withColumn("score", relevance_score(F.col("distance"))).select(*SCORED_COLUMNS)
         return hits.select(*HIT_COLUMNS)

@@ -239,7 +239,6 @@ def nearest(
     if ranged:
         questions = questions.withColumn("k", F.lit(2**31 - 1))
     questions = questions.where((F.col("k") > 0) & F.col("qvec").isNotNull())
-    vectors = vectors.where(F.col("vec").isNotNull())
     q_counts = questions.groupBy("grp").agg(
         F.count(F.lit(1)).alias("nq"), F.max("k").alias("deepest"), F.max("collection").alias("collection"),
         F.sum(F.least("k", F.lit(vector_block_rows)).cast("long")).alias("hits"))
@@ -265,7 +264,7 @@ def nearest(
         .drop("nqb", "nvb")
     )
     vb = (
-        vectors.select("grp", "id", "vec")
+        vectors.where(F.col("vec").isNotNull()).select("grp", "id", "vec")
         .join(blocks, "grp")
         .withColumn("vblock", F.pmod(F.xxhash64("id"), F.col("nvb")).cast("int"))
         .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.col("nqb") - 1)))

@@ -36,7 +36,8 @@ class Retriever:
     """``invoke(questions)`` answers a table of questions in the saved mode.
 
     Per-call ``k`` and options beat ``search_kwargs``, which beat the saved
-    ``k``.  Modes: similarity (nearest records), mmr (diversified), filter
+    ``k``.  Modes: similarity (nearest records; with ``ef_search``, a budgeted
+    search through the cell index), mmr (diversified), filter
     (first k records matching the saved filter; the question text is ignored).
     """
 
@@ -72,6 +73,8 @@ class Retriever:
         if kk <= 0:
             return self.collection.spark.createDataFrame([], "query_id long, rank int, id string, text string, "
                                                              "metadata string")
+        if self.search_type == "similarity" and opts.get("ef_search") is not None:
+            return self.collection.approximate_search(questions, kk, opts["ef_search"], filter_spec=filt)
         if self.search_type == "similarity":
             return self.collection.similarity_search(questions, kk, filt)
         if self.search_type == "mmr":

@@ -28,6 +28,7 @@ from vectorloom.sources.schemas import RECORD, RECORD_COLUMNS
 
 COMMITTED = "_COMMITTED"
 DROPPED = "_DROPPED"
+INDEXES = "_indexes"
 _SAFE = re.compile(r"[A-Za-z0-9_-]+")
 _VERSION = re.compile(r"v=(\d+)")
 
@@ -111,6 +112,26 @@ class CollectionStore:
             return self.empty()
         return self.spark.read.schema(RECORD).parquet(*paths).select(*RECORD_COLUMNS)
 
+    def index_path(self, name: str, newest_only: bool = True) -> str | None:
+        """A complete search index written beside the newest snapshot, or (not ``newest_only``) the latest older one."""
+        current = self.snapshot_path(name)
+        if current is None:
+            return None
+        older = [path for _, path in reversed(self._versions(name))]
+        for snapshot in [current] if newest_only else older:
+            if self._exists(f"{snapshot}/{DROPPED}"):
+                return None
+            if self._exists(f"{snapshot}/{INDEXES}"):
+                for status in self._fs.listStatus(self._Path(f"{snapshot}/{INDEXES}")):
+                    path = status.getPath().toString()
+                    if self._exists(f"{path}/centroids/_SUCCESS"):
+                        return path
+        return None
+
+    def new_index_path(self, name: str) -> str:
+        """Where to write a search index of the newest snapshot; readers of records skip it."""
+        return f"{self.snapshot_path(name)}/{INDEXES}/{uuid.uuid4().hex[:12]}"
+
     def is_dropped(self, name: str) -> bool:
         return self._state(check_name(name))[0] == "dropped"
 
