@@ -80,6 +80,18 @@ def test_delete_report_counts_match_replay(spark, which, request):
         assert row.removed == removed[row.req_id], row.req_id
 
 
+def test_next_deletes_of_a_hot_key(spark):
+    from vectorloom.operators.reports import next_deletes
+
+    written = [("hot", 3 * i) for i in range(300)] + [("cold", 1), ("cold", 9)]
+    deletes = [("hot", 7 * i, 1000 - i) for i in range(100)] + [("hot", 14, 5), ("cold", 1, 2), ("other", 0, 3)]
+    got = next_deletes(spark.createDataFrame(written, "id string, batch_no long"),
+                       spark.createDataFrame(deletes, "id string, d long, req_id long"), ["id"]).collect()
+    want = {(key, b): min((d, r) for k, d, r in deletes if k == key and d >= b)
+            for key, b in written if any(k == key and d >= b for k, d, _ in deletes)}
+    assert {(r.id, r.batch_no): tuple(r.call) for r in got} == want and len(got) == len(want)
+
+
 @pytest.mark.parametrize("kind", ["ids", "filter", "all"])
 def test_single_delete_kind(spark, sf001, kind):
     job = {"ids": ingest_jobs.delete_by_ids, "filter": ingest_jobs.delete_by_filter, "all": ingest_jobs.delete_all}

@@ -99,6 +99,22 @@ def batch_id_conflicts(feed: DataFrame, collections: DataFrame, info: DataFrame
     )
 
 
+def next_deletes(written: DataFrame, deletes: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key`` and ``batch_no`` of ``written``: ``call`` (d, req_id), the first delete of that key at or after the batch.
+
+    Batches and deletes of a key are merged in one ordered pass, so the work grows with their sum, not
+    their product; a key has at most one row of each kind per batch.
+    """
+    calls = deletes.groupBy(*key, "d").agg(F.min("req_id").alias("req_id")).select(
+        *key, F.col("d").alias("batch_no"), F.struct("d", "req_id").alias("call"))
+    points = written.select(*key, "batch_no").distinct()
+    events = points.withColumn("call", F.lit(None).cast(calls.schema["call"].dataType)).unionByName(calls)
+    back_in_time = Window.partitionBy(*key).orderBy(F.desc("batch_no"), F.col("call").isNull())
+    upcoming = F.last("call", ignorenulls=True).over(back_in_time.rowsBetween(Window.unboundedPreceding, 0))
+    return events.withColumn("next", upcoming).where(F.col("call").isNull() & F.col("next").isNotNull()).select(
+        *key, "batch_no", F.col("next").alias("call"))
+
+
 def delete_report(feed: DataFrame, deletes: DataFrame, collections: DataFrame,
                   info: DataFrame | None = None) -> DataFrame:
     """Per delete request: valid, reason, and how many records it removed.
@@ -110,7 +126,7 @@ def delete_report(feed: DataFrame, deletes: DataFrame, collections: DataFrame,
     per request, the versions it removed.
     """
     checked = check_deletes(deletes, collections)
-    valid = checked.where(F.col("reason").isNull())
+    valid = checked.where(F.col("reason").isNull()).withColumn("d", F.col("batch_no"))
     per_batch = (
         valid_requests(feed, collections, info=info)
         .groupBy("collection", "id", "batch_no")
@@ -121,36 +137,28 @@ def delete_report(feed: DataFrame, deletes: DataFrame, collections: DataFrame,
     versions = materialize(per_batch.withColumn(
         "next_batch", F.lead("batch_no").over(Window.partitionBy("collection", "id").orderBy("batch_no"))
     ), "record-versions")
-    live = (F.col("d") >= F.col("batch_no")) & (F.col("next_batch").isNull() | (F.col("d") < F.col("next_batch")))
-    vkeys = versions.select("collection", "id", "batch_no", "next_batch")
-
-    id_reqs = valid.where(F.col("kind") == "ids").select(
-        "req_id", "collection", F.col("batch_no").alias("d"), F.explode(F.array_distinct("doc_keys")).alias("id")
-    )
-    by_ids = vkeys.join(id_reqs, ["collection", "id"]).where(live)
-
-    all_reqs = sized_broadcast(
-        valid.where(F.col("kind") == "all").select("req_id", "collection", F.col("batch_no").alias("d"))
-    )
-    by_all = vkeys.join(all_reqs, "collection").where(live)
-
-    f_reqs = valid.where(F.col("kind") == "filter").select(
-        "req_id", "collection", F.col("batch_no").alias("d"), canonical_json(F.col("filter")).alias("filter")
-    ).withColumn("fid", F.xxhash64("collection", "filter"))
-    filters = sized_broadcast(f_reqs.select("fid", "collection", "filter").dropDuplicates(["fid"]))
-    vid = F.concat_ws("\u0000", F.col("id"), F.col("batch_no").cast("string"))
-    matched = match_filters(versions.select("collection", vid.alias("id"), "metadata"), filters)
-    by_filter = (
-        matched.withColumnRenamed("id", "vid")
-        .join(f_reqs.select("fid", "req_id", "d"), "fid")
-        .join(vkeys.withColumn("vid", vid), ["collection", "vid"])
-        .where(live)
-        .select("collection", "id", "batch_no", "next_batch", "req_id", "d")
-    )
-    cols = ["collection", "id", "batch_no", "req_id", "d"]
-    hits = by_ids.select(*cols).unionByName(by_all.select(*cols)).unionByName(by_filter.select(*cols))
-    first = hits.groupBy("collection", "id", "batch_no").agg(F.min(F.struct("d", "req_id")).alias("f"))
-    removed = first.groupBy(F.col("f.req_id").alias("req_id")).agg(F.count(F.lit(1)).alias("removed"))
+    version = ["collection", "id", "batch_no", "next_batch"]
+
+    named = valid.where(F.col("kind") == "ids").select("req_id", "collection", "d", F.explode("doc_keys").alias("id"))
+    by_ids = versions.join(next_deletes(versions, named, ["collection", "id"]), ["collection", "id", "batch_no"])
+
+    emptied = valid.where(F.col("kind") == "all")
+    by_all = versions.join(next_deletes(versions, emptied, ["collection"]), ["collection", "batch_no"])
+
+    filtered = valid.where(F.col("kind") == "filter").withColumn("filter", canonical_json(F.col("filter"))).withColumn(
+        "fid", F.xxhash64("collection", "filter"))
+    filters = sized_broadcast(filtered.select("fid", "collection", "filter").dropDuplicates(["fid"]))
+    # Filters are matched against versions, which are told apart by id and batch.
+    one_each = versions.withColumns({"record": F.col("id"), "id": F.concat_ws("\u0000", "id", F.col("batch_no").cast("string"))})
+    matched = materialize(match_filters(one_each, filters, carry=["record", "batch_no", "next_batch"]), "matched-versions")
+    by_filter = matched.drop("id").withColumnRenamed("record", "id").join(
+        next_deletes(matched, filtered, ["fid"]), ["fid", "batch_no"])
+
+    hits = by_ids.select(*version, "call").unionByName(by_all.select(*version, "call")).unionByName(
+        by_filter.select(*version, "call"))
+    first = hits.where(F.col("next_batch").isNull() | (F.col("call.d") < F.col("next_batch"))).groupBy(
+        "collection", "id", "batch_no").agg(F.min("call").alias("call"))
+    removed = first.groupBy(F.col("call.req_id").alias("req_id")).agg(F.count(F.lit(1)).alias("removed"))
     return checked.join(removed, "req_id", "left").select(
         "req_id", "collection", F.col("reason").isNull().alias("valid"), "reason",
         F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
