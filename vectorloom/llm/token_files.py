@@ -83,10 +83,10 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered, self.older = Tokenizer.from_str(tokenizer), remembered, {}
-        self.kind = np.dtype(kind)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
+        self.merge = self.tokenizer.model.tokenize
+        self.packed = [i.to_bytes(np.dtype(kind).itemsize, "little") for i in range(1 + max(self.tokenizer.get_vocab().values()))]
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def __missing__(self, word: str) -> bytes:
@@ -100,17 +100,20 @@ class WordIds(dict):
         return ids
 
     def ask(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            # Only letters that stand for their own bytes: in lower case, nothing is left to do but merging.
+            if word.islower():
+                return b"".join([self.packed[token.id] for token in self.merge(word)])
+            return self[word.lower()]
         # The tokenizer parts a mark from the letter before it and ignores case, so plain words serve these forms too.
         if word[-1:] in (".", ",") and word[-2:-1].isalpha() and word[-2] < "\u0130":
             return self[word[:-1]] + self[word[-1]]
         if word.isalpha() and max(word) < "\u0130":
             if not word.islower():
                 return self[word.lower()]
-            # Only letters, already composed and in lower case: nothing is left to do but merging.
-            ids = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, self.kind).tobytes()
+            # Already composed, and in lower case.
+            return b"".join([self.packed[token.id] for token in self.merge(word.encode().decode("latin-1").translate(self.letters))])
+        return b"".join([self.packed[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
 
 
 @lru_cache(maxsize=1)
