@@ -25,18 +25,32 @@ BLOCK_SCHEMA = ("file int, block int, n_ids long, doc_ids array<{0}>, lengths ar
 class Frequencies:
     """Shares of 2 ** PRECISION for every id that occurs, and their running sums."""
 
-    def __init__(self, ids: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, ids: np.ndarray, share: np.ndarray) -> None:
+        order = np.argsort(ids)
+        self.ids, share = np.asarray(ids, np.uint32)[order], np.asarray(share, np.int64)[order]
+        self.share = share.astype(np.uint64)
+        self.start = np.r_[0, share.cumsum()[:-1]].astype(np.uint64) if len(share) else self.share
+        self.at = np.repeat(np.arange(len(share), dtype=np.uint32), share)  # symbol of every slot
+
+    @classmethod
+    def of_counts(cls, ids: np.ndarray, counts: np.ndarray) -> Frequencies:
         if len(ids) > 1 << PRECISION:
             raise ValueError(f"more than {1 << PRECISION} different ids")
-        order = np.argsort(ids)
-        self.ids, counts = np.asarray(ids, np.uint32)[order], np.asarray(counts, float)[order]
         room = (1 << PRECISION) - len(counts)
         share = 1 + np.floor(counts / max(counts.sum(), 1) * room).astype(np.int64)
         if len(share):
             share[share.argmax()] += (1 << PRECISION) - share.sum()
-        self.share = share.astype(np.uint64)
-        self.start = np.r_[0, share.cumsum()[:-1]].astype(np.uint64) if len(share) else self.share
-        self.at = np.repeat(np.arange(len(share), dtype=np.uint32), share)  # symbol of every slot
+        return cls(ids, share)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Frequencies:
+        found = spark.read.parquet(f"{path}/shares").toPandas()
+        return cls(found["id"].to_numpy(), found["share"].to_numpy())
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Write the shares themselves: they decode alike wherever they are read."""
+        rows = pa.table({"id": self.ids.astype(np.int64), "share": self.share.astype(np.int64)})
+        spark.createDataFrame(rows, "id long, share long").coalesce(1).write.parquet(f"{path}/shares")
 
 
 def encode_block(ids: np.ndarray, table: Frequencies) -> tuple[bytes, bytes]:
@@ -160,7 +174,7 @@ def id_frequencies(tokens: DataFrame, kind: str) -> Frequencies:
 
     found = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     found = found.limit((1 << PRECISION) + 1).toPandas()
-    return Frequencies(found["id"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+    return Frequencies.of_counts(found["id"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
 
 
 def write_token_files(tokens: DataFrame, path: str, table: Frequencies, kind: str) -> None:
@@ -168,6 +182,7 @@ def write_token_files(tokens: DataFrame, path: str, table: Frequencies, kind: st
 
     Files hold ranges of doc_id in their order, and blocks of whole documents, of BLOCK_IDS ids or a little
     more.  A block has its documents' ids and lengths, its checkpoint, its words and a checksum.
+    The shares of ``table``, which all blocks need, are written beside them.
     Null doc_ids come first; rows that repeat a doc_id are written one after another.
     """
     id_type, width = tokens.schema["doc_id"].dataType, np.dtype(kind).itemsize
@@ -197,17 +212,19 @@ def write_token_files(tokens: DataFrame, path: str, table: Frequencies, kind: st
         if held:
             yield packed()
 
+    table.write(tokens.sparkSession, path)
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(encode, BLOCK_SCHEMA.format(id_type.simpleString())).write.parquet(path)
+    ordered.mapInArrow(encode, BLOCK_SCHEMA.format(id_type.simpleString())).write.parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str, table: Frequencies) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document, from the decoded files below ``path``.
 
+    Nothing else is needed: ``path`` also holds the shares that the blocks were written with.
     ``start`` counts the ids of all documents before it.  Blocks are decoded on their own, in any order; one whose ids
     don't give its checksum stops the job.
     """
-    blocks = spark.read.parquet(path)
+    table, blocks = Frequencies.read(spark, path), spark.read.parquet(f"{path}/blocks")
     in_file, files = Window.partitionBy("file").orderBy("block"), Window.orderBy("file")
     before = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sizes = blocks.groupBy("file").agg(F.sum("n_ids").alias("n")).select("file", before("n", files).alias("file_start"))
@@ -240,6 +257,5 @@ def token_table(documents: DataFrame, tokenizer: str, end_id: int, path: str) ->
     """Tokenise ``documents`` (``doc_id``, ``text``), write the ids to files below ``path`` and list them from there."""
     kind = packing(tokenizer, end_id)
     tokens = materialize(tokenized(documents, tokenizer, end_id, kind), "token-ids")
-    table = id_frequencies(tokens, kind)
-    write_token_files(tokens, path, table, kind)
-    return read_token_files(documents.sparkSession, path, table)
+    write_token_files(tokens, path, id_frequencies(tokens, kind), kind)
+    return read_token_files(documents.sparkSession, path)
