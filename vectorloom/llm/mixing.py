@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorloom.llm.quality import encoded
@@ -54,16 +55,21 @@ def train_domains(texts: list[bytes], domains: list[str], rounds: int = 150, rat
     return DomainModel(names, weights)
 
 
-def fit_domains(labelled: DataFrame, rows: int = 2000, seed: int = 0) -> DomainModel:
-    """Train on at most ``rows`` rows of ``labelled`` (``text``, ``domain``), drawn by a seeded hash of the text.
+def fit_domains(labelled: DataFrame, rows: int = 2000, seed: int = 0, least: int = 50) -> DomainModel:
+    """Train on ``rows`` different rows of ``labelled`` (``text``, ``domain``), drawn by a seeded hash of the text.
 
+    Copies of a row count once.  Of every domain, ``least`` rows are drawn in any case, or all if it has fewer.
     Rows without a domain are left out.  Only this bounded sample reaches the driver.
     """
     order = F.xxhash64(F.lit(seed), "text")
     labelled = labelled.where("domain is not null").select("text", "domain", order.alias("order"))
-    # The last place in the sample first, so that only texts of the sample leave their tasks.
-    last = labelled.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
-    drawn = labelled.where(F.col("order") <= F.lit(last)).orderBy("order", "domain").limit(rows).toPandas()
+    # The places in the sample first, so that only texts of the sample leave their tasks.
+    places = labelled.select("order", "domain").distinct()
+    own = F.row_number().over(Window.partitionBy("domain").orderBy("order"))
+    some = places.withColumn("n", own).where(F.col("n") <= least).drop("n")
+    places = places.orderBy("order", "domain").limit(rows).union(some).distinct()
+    drawn = labelled.join(F.broadcast(places), ["order", "domain"]).groupBy("order", "domain").agg(F.first("text").alias("text"))
+    drawn = drawn.toPandas().sort_values(["order", "domain"])
     if drawn.empty:
         raise ValueError("no row of the labelled table has a domain")
     return train_domains([encoded(x) for x in drawn["text"]], list(drawn["domain"]))
@@ -102,6 +108,8 @@ def document_rates(documents: DataFrame, model: DomainModel, weights: dict[str,
     """
     if least < 0 or not any(weights.get(d, 0) > 0 for d in model.domains) or min(weights.values()) < 0:
         raise ValueError("least and weights must be at least 0, and a known domain needs a weight")
+    if unknown := sorted(d for d, w in weights.items() if w > 0 and d not in model.domains):
+        warnings.warn(f"the model has no domain {', '.join(unknown)}; the other weights are scaled to sum 1", stacklevel=2)
     share = np.array([weights.get(d, 0.0) for d in model.domains])
     share = share / share.sum()
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), expected_tokens(model).alias("expected"))
