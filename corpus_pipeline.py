@@ -28,9 +28,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(groups, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    """Keep one row of every group of near duplicates: that with the smallest doc_id, rows without one last."""
+    # Rows may repeat a doc_id, or a whole row, so each gets a key of its own, written once.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"),
+                   F.monotonically_increasing_id().alias("number"))
+    rows = materialize(docs.select(F.struct("*").alias("row"), key.alias("key")), "corpus-keys")
+    groups = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).where("doc_id = component_id")
+    return rows.join(groups.select("doc_id.number"), F.col("key.number") == F.col("number"), "left_semi").select("row.*")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
