@@ -23,10 +23,10 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000,
     """Write a request, a response and a metadata record for every row of ``pages`` below ``path``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.  Of pages with
-    equal payloads of at least ``revisit_from`` bytes, the one with the largest page_id is stored
-    and the others are written as revisits of it.  A null html is an empty payload, a null url
-    becomes ``urn:page:<page_id>``.  Rows that repeat page_id and html are written under one
-    record id and read back as one capture.
+    equal payloads of at least ``revisit_from`` bytes, the one with the largest page_id (then URL) is
+    stored and the others are written as revisits of it.  A null html is an empty payload, a null url
+    becomes ``urn:page:<page_id>``.  Every row is a capture of its own, also one
+    that repeats another or has no page_id.
 
     Each file is a gzip stream of plain WARC/1.1 records, written by Spark's text writer to
     any file system that Spark reaches; a lost task writes its file again.
@@ -40,14 +40,18 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000,
     )
     stored = (
         rows.where(F.col("size") >= revisit_from).groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.max("page_id").alias("stored_id"), F.max_by("page", "page_id").alias("max_page"))
-        .where("copies > 1")
-        .select(F.col("digest").alias("stored_digest"), "stored_id", F.coalesce("max_page", F.lit("null")).alias("stored_page"))
+        .agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "uri", "page")).alias("stored"))
+        .where("copies > 1").select(F.col("digest").alias("stored_digest"), "stored")
     )
+    # Equal rows are counted and numbered from 1; the first of them is the one that is stored.
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn(
+        "number", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     rows = rows.join(stored, F.col("digest") == F.col("stored_digest"), "left").withColumn(
-        "revisit", F.col("stored_digest").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored_id")))
+        "revisit", F.col("stored_digest").isNotNull() & ~(
+            F.col("page_id").eqNullSafe(F.col("stored.page_id")) & (F.col("uri") == F.col("stored.uri")) & (F.col("number") == 1)))
 
-    response_id = _record_id("response", F.col("page"), F.col("digest"))
+    own = [F.col(c) for c in ("page", "digest", "number", "uri")]
+    response_id = _record_id("response", *own)
     common = [("WARC-Date", F.lit(captured_at)), ("WARC-Target-URI", F.col("uri"))]
     http_head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                          F.col("size"), F.lit(END))
@@ -55,16 +59,17 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000,
         ("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         ("WARC-Record-ID", response_id), *common,
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        ("WARC-Refers-To", F.when(F.col("revisit"), _record_id("response", F.col("stored_page"), F.col("digest")))),
+        ("WARC-Refers-To", F.when(F.col("revisit"), _record_id(
+            "response", F.col("stored.page"), F.col("digest"), F.lit(1), F.col("stored.uri")))),
         ("WARC-Profile", F.when(F.col("revisit"), REVISIT_PROFILE)),
         ("Content-Type", F.lit("application/http;msgtype=response")),
     ], F.concat(http_head, F.when(F.col("revisit"), "").otherwise(F.col("html"))))
     request = _record([
-        ("WARC-Type", F.lit("request")), ("WARC-Record-ID", _record_id("request", F.col("page"), F.col("digest"))),
+        ("WARC-Type", F.lit("request")), ("WARC-Record-ID", _record_id("request", *own)),
         ("WARC-Concurrent-To", response_id), *common, ("Content-Type", F.lit("application/http;msgtype=request")),
     ], F.concat(F.lit("GET "), F.col("uri"), F.lit(" HTTP/1.1\r\nConnection: close\r\n\r\n")))
     metadata = _record([
-        ("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", _record_id("metadata", F.col("page"), F.col("digest"))),
+        ("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", _record_id("metadata", *own)),
         ("WARC-Concurrent-To", response_id), *common, ("Content-Type", F.lit("application/warc-fields")),
     ], F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id"), F.lit("\r\n")), F.lit("")))
     # The text writer ends every row with the line feed that the last record still needs.
@@ -72,10 +77,10 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000,
     rows.select(transaction.alias("value")).write.option("compression", "gzip").text(path)
 
 
-def _record_id(kind: str, page: Column, digest: Column) -> Column:
-    """A URN that every run derives alike from page and payload."""
+def _record_id(kind: str, page: Column, digest: Column, number: Column, uri: Column) -> Column:
+    """A URN that every run derives alike from page, payload and URL, and the number among equal rows."""
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
-        F.md5(F.concat_ws("|", F.lit(kind), page, digest)), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
+        F.md5(F.concat_ws("|", F.lit(kind), page, digest, number.cast("string"), uri)), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
 def _record(headers: list[tuple[str, Column]], block: Column) -> Column:
@@ -210,7 +215,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 def page_captures(records: DataFrame) -> DataFrame:
     """The captures of archives by ``write_archives``, with the page_id of each and of the page it revisits."""
-    page_id = F.expr("filter(metadata[0].fields, x -> x.key = 'page-id')[0].value").cast("long")
+    page_id = F.expr("get(filter(get(metadata, 0).fields, x -> x.key = 'page-id'), 0).value").cast("long")
     captures = assemble_captures(records).withColumn("page_id", page_id)
     stored = captures.where("record_type = 'response'").select(
         F.col("capture_id").alias("stored_id"), F.col("page_id").alias("refers_to_page"))
