@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorloom.llm import bpe, line_dedup, mixing, neighbour_partitions, quality, segment_search, sharding, simhash, token_files, warc
+from vectorloom.llm import (bpe, filter_audit, line_dedup, mixing, neighbour_partitions, periodic_runs, quality, repeated_bytes, segment_search,
+                            sharding, simhash, token_files, warc)
 from vectorloom.session import materialize, new_run_dir, ship_package
 
 # Share of the tokens that each language is to have in the training mixture.
@@ -112,3 +113,28 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of all documents with the same mixture of sources and equal row counts."""
     return sharding.stratified_shards(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def collapse_repetitions(documents: DataFrame) -> DataFrame:
+    """Each document's longest run of repeated words, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.collapse_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    start, period, length = -F.col("longest.start"), -F.col("longest.period"), F.col("longest.length")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(F.lit(1000) * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove per source, in every order, and what they cost in good documents."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that stand anywhere else in the corpus."""
+    return repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
