@@ -80,10 +80,13 @@ def _narrowed(parts: DataFrame, keys: list[str], label: str) -> tuple[DataFrame,
     # Where there is one row, the smallest value of each column is that row's.
     cores = parts.groupBy(*keys).agg(F.sum("n").alias("n"), (F.min("extent") != F.max("extent")).alias("differ"),
                                      *[F.min(c).alias(c) for c in PLACE]).where("n = 1 or differ")
-    cores = materialize(cores, f"{label}-cores")
-    kinds = parts.join(cores.where("differ").select(*keys), keys).groupBy(*keys, "extent").agg(
+    # Each of the two outcomes needs its own columns only.
+    cores = materialize(cores.select("differ", *[F.when(F.col("differ"), F.col(c)).alias(c) for c in keys],
+                                     *[F.when(~F.col("differ"), F.col(c)).alias(c) for c in PLACE]), f"{label}-cores")
+    # Grouped by one value of its own, so that Spark may split the join where a core is very common.
+    kinds = parts.join(cores.where("differ").select(*keys), keys).groupBy(F.struct(*keys, "extent").alias("kind")).agg(
         F.sum("n").alias("n"), F.min(F.struct(*PLACE)).alias("place"))
-    return cores.where("n = 1").select(*PLACE), kinds.select("gram", "n", "place.*")
+    return cores.where("not differ").select(*PLACE), kinds.select("kind.*", "n", "place.*").drop("extent", "core")
 
 
 def _cut(slices: DataFrame, length: int, width: int) -> DataFrame:
@@ -110,7 +113,7 @@ def unique_strings(documents: DataFrame, length: int) -> DataFrame:
     passage, is cut into parts of fewer strings, and in the end into single ones.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    texts = documents.select("doc_id", F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     anchors = Anchors(length)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +146,7 @@ def unique_strings(documents: DataFrame, length: int) -> DataFrame:
                          pa.array([text[b:a + length] for a, b in zip(at, low)], pa.binary())],
                         ["gram", "n", *PLACE, "before", "bytes"])
 
-    place = f"doc_id {id_type}, text_key long, at long, first long, last long"
+    place = f"doc_id {id_type}, text_key int, at long, first long, last long"
     found = materialize(texts.mapInArrow(find, f"gram long, extent long, n long, {place}"), "repeat-anchors")
     alone, kinds = _narrowed(found, ["gram"], "repeat-anchors")
     unique = [alone]
@@ -192,7 +195,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
             rows.append((b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2])), [{"start": a, "length": b - a} for a, b in spans]))
         return pd.DataFrame(rows, columns=["kept", "spans"])
 
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = documents.select("doc_id", F.hash("text").alias("text_key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     joined_texts = texts.alias("t").join(unique_strings(documents, length).alias("u"), _same_text("t", "u"), "left").select("t.*", "unique")
     return joined_texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut.asNondeterministic()("text", "unique").alias("cut")).select(
         "doc_id", "n_bytes", "cut.*")
