@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,7 +15,7 @@ from vectorloom.llm.hashes import joined
 from vectorloom.session import materialize
 
 CELLS = 1 << 21  # comparisons made at once
-CHUNK_BYTES = 4 << 20  # texts are searched together up to this size
+CHUNK_BYTES = 2 << 20  # texts are searched together up to this size
 RUNS = "array<struct<start: long, period: long, length: long>>"
 TILE = "row long, low int, boundary long, before int, words binary"
 FRAGMENT = "row long, period long, first long, last long"
@@ -38,16 +38,15 @@ def _longer(grams: np.ndarray, following: np.ndarray, size: int) -> np.ndarray:
 
 
 def promising_tiles(texts: list[list[bytes]], min_words: int) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    """``text, low, boundary, before, words``: tiles in which a run may cross the boundary, with the words around it.
+    """``text, low, boundary, before, words``: tiles in which a run may cross the boundary, with hashes of the words around it.
 
     A run makes at least half a ``step`` of words before or after its boundary equal to those one period later;
     hashes of that many words tell which boundaries can be left out.
     """
     counts = np.array([len(words) for words in texts], np.int64)
     ends = counts.cumsum()
-    codes = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-    words = np.fromiter(map(codes.__getitem__, chain.from_iterable(texts)), np.int32, counts.sum())
-    plain = words.astype(np.uint64) + np.uint64(1)
+    words = np.fromiter(map(hash, chain.from_iterable(texts)), np.int64, counts.sum())
+    plain = words.view(np.uint64)
     grams, size = plain, 1
     while size < min_words // 4:
         grams, size = _longer(grams, plain, size), size + 1
@@ -94,7 +93,7 @@ def solve_tile(words: list[int], before: int, low: int, high: int, min_words: in
     after = words[before:]
     ahead = z_function(after)
     reach = words[:before + high - 1]
-    back = z_function(words[:before][::-1] + [-1] + reach[::-1])
+    back = z_function(words[:before][::-1] + [None] + reach[::-1])
     repeats = set()
     for p in range(1, (min(high, len(after)) + 1) // 2):
         if ahead[p] >= p:
@@ -115,14 +114,17 @@ def collapsed(words: list[str], runs: list[dict]) -> str:
     return " ".join([words[i] for i in np.flatnonzero(edges.cumsum()[:-1] == 0)])
 
 
-def _some(texts: list[list[bytes]]) -> Iterator[tuple[int, list[list[bytes]]]]:
-    """The texts, some at a time, and the number of the first of them."""
-    start, size = 0, 0
-    for i, words in enumerate(texts, 1):
-        size += sum(map(len, words)) + len(words)
-        if size >= CHUNK_BYTES or i == len(texts):
-            yield start, texts[start:i]
-            start, size = i, 0
+def _some(texts: Iterable[str | None]) -> Iterator[tuple[int, list[list[bytes]]]]:
+    """The words of some texts at a time, and the number of the first of these texts."""
+    start, held, size = 0, [], 0
+    for i, text in enumerate(texts, 1):
+        held.append((text or "").encode().split())
+        size += len(text or "")
+        if size >= CHUNK_BYTES:
+            yield start, held
+            start, held, size = i, [], 0
+    if held:
+        yield start, held
 
 
 def collapse_runs(documents: DataFrame, min_words: int = 12) -> DataFrame:
@@ -140,16 +142,16 @@ def collapse_runs(documents: DataFrame, min_words: int = 12) -> DataFrame:
     """
     @F.pandas_udf("text string, busy boolean")
     def searched(texts: pd.Series) -> pd.DataFrame:
-        words = [(text or "").encode().split() for text in texts]
-        busy = np.zeros(len(words), bool)
-        for start, some in _some(words):
+        plain, busy = [], np.zeros(len(texts), bool)
+        for start, some in _some(texts):
+            plain += [b" ".join(words).decode() for words in some]
             for tile in promising_tiles(some, min_words):
                 busy[start + tile[0]] = True
-        return pd.DataFrame({"text": [b" ".join(own).decode() for own in words], "busy": busy})
+        return pd.DataFrame({"text": plain, "busy": busy})
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, some in _some([text.as_py().encode().split() for text in batch["text"]]):
+            for start, some in _some(text.as_py() for text in batch["text"]):
                 rows = [(batch["row"][start + text].as_py(), low, boundary, before, words.tobytes())
                         for text, low, boundary, before, words in promising_tiles(some, min_words)]
                 for at in range(0, len(rows), 1000):
@@ -159,7 +161,7 @@ def collapse_runs(documents: DataFrame, min_words: int = 12) -> DataFrame:
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(t["row"], q, t["boundary"] - b, t["boundary"] + a) for t in batch.to_pylist()
-                     for q, b, a in solve_tile(np.frombuffer(t["words"], np.int32).tolist(), t["before"], t["low"],
+                     for q, b, a in solve_tile(np.frombuffer(t["words"], np.int64).tolist(), t["before"], t["low"],
                                                max(2 * t["low"], min_words), min_words)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)], ["row", "period", "first", "last"])
