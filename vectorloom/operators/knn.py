@@ -22,7 +22,6 @@ value is returned.  Order is (distance, id); ids compare as binary strings.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
@@ -132,6 +131,10 @@ def _nearest_in_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool,
         nc = X.shape[0]
         xn = (X * X).sum(axis=1)
         approx = qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T)
+        if "asked" in qdf:
+            now = qdf["asked"].to_numpy()[:, None]
+            here = slice(start, start + chunk_rows)
+            approx[(now < cdf["since"].to_numpy()[here]) | (now >= cdf["until"].to_numpy()[here])] = np.inf
         mine = (self_pos >= start) & (self_pos < start + nc)
         approx[np.nonzero(mine)[0], self_pos[mine] - start] = np.inf
         # Bound on the rounding error of the matrix-product form.
@@ -156,11 +159,13 @@ def _nearest_in_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool,
                 cand = np.nonzero(approx[i] <= kth[i] + tol[i])[0]
                 d = X[cand] - Q[i]
                 ex = (d * d).sum(axis=1)
-                pool = sorted(set(zip(best_d[i].tolist(), best_r[i].tolist(), best_j[i].tolist()))
-                              | set(zip(ex.tolist(), id_rank[cand + start].tolist(), (cand + start).tolist())))
-                top = [t for t in pool if math.isfinite(t[0])][:K]
-                top += [(np.inf, np.iinfo(np.int64).max, -1)] * (K - len(top))
-                best_d[i], best_r[i], best_j[i] = zip(*top)
+                # Those that were among the best already come first, so that each vector counts once.
+                _, once = np.unique(np.concatenate([best_j[i], cand + start]), return_index=True)
+                pool_d, pool_j = np.concatenate([best_d[i], ex])[once], np.concatenate([best_j[i], cand + start])[once]
+                pool_r = np.where(pool_j < 0, np.iinfo(np.int64).max, id_rank[pool_j])
+                top = np.lexsort((pool_r, pool_d))[:K]
+                best_d[i], best_r[i], best_j[i] = np.inf, np.iinfo(np.int64).max, -1
+                best_d[i, :len(top)], best_r[i, :len(top)], best_j[i, :len(top)] = pool_d[top], pool_r[top], pool_j[top]
     keep = np.isfinite(best_d) & (np.arange(K)[None, :] < ks[:, None])
     qi, slot = np.nonzero(keep)
     sq = best_d[qi, slot]
@@ -227,8 +232,9 @@ def nearest(
     """Top-k stored vectors per question.
 
     questions: ``query_id, collection, grp, qvec array<float>, k int, metric string``
-    and optionally ``self_id string`` (that id is never its own neighbour) and
-    ``radius double`` (range search: every vector within it, unranked by k).
+    and optionally ``self_id string`` (that id is never its own neighbour),
+    ``radius double`` (range search: every vector within it, unranked by k) and, unless
+    ``radius`` is given, ``asked long``: only vectors with ``since <= asked < until`` count.
     A question may have several rows, one per candidate group (e.g. one per
     probed cell); answers are merged per ``query_id``.
     vectors: ``grp, id string, vec array<float>``; ids unique within a group.
@@ -256,6 +262,8 @@ def nearest(
     has_self = "self_id" in questions.columns
     q_cols = ["grp", "query_id", "collection", "qvec", "k", "metric"] + (["self_id"] if has_self else [])
     q_cols += ["radius"] if ranged else []
+    timed = ["since", "until"] if "asked" in questions.columns else []
+    q_cols += ["asked"] if timed else []
     qb = (
         questions.select(*q_cols)
         .join(blocks, "grp")
@@ -264,7 +272,7 @@ def nearest(
         .drop("nqb", "nvb")
     )
     vb = (
-        vectors.where(F.col("vec").isNotNull()).select("grp", "id", "vec")
+        vectors.where(F.col("vec").isNotNull()).select("grp", "id", "vec", *timed)
         .join(blocks, "grp")
         .withColumn("vblock", F.pmod(F.xxhash64("id"), F.col("nvb")).cast("int"))
         .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.col("nqb") - 1)))
