@@ -22,6 +22,7 @@ def spark():
         .appName("vectorloom-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
@@ -40,3 +41,10 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def release_tables(spark):
+    """Small tables that jobs keep in memory go after each module."""
+    yield
+    spark.catalog.clearCache()

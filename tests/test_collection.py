@@ -19,17 +19,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Positional:
-    """Nine 1.0s then the number in the text (documents and questions alike)."""
+    """A point on a line, at the number in the text (documents and questions alike)."""
 
     def embed_query(self, text):
-        return [1.0] * 9 + [float(text.split(":")[-1])]
+        return [0.5, float(text.split(":")[-1]), -2.0]
 
     def embed_documents(self, texts):
         return [self.embed_query(t) for t in texts]
 
 
 def main_corpus(spark):
-    rows = [(0, "alpha:0", '{"group": "a"}'), (1, "beta:1", '{"group": "b"}'), (2, "gamma:2", '{"group": "a"}')]
+    rows = [(0, "harbour:0", '{"group": "a"}'), (1, "meadow:1", '{"group": "b"}'), (2, "quarry:2", '{"group": "a"}')]
     return spark.createDataFrame(rows, "pos long, text string, metadata string")
 
 
@@ -40,15 +40,15 @@ def questions(spark, texts):
 def test_main_corpus_search_filter_and_scores(spark, tmp_path):
     coll = Collection.from_texts(spark, main_corpus(spark), str(tmp_path), "main", Positional)
     hits = coll.filter_search({"group": "a"}, 2).toPandas()
-    assert [t.split(":")[0] for t in hits.sort_values("rank").text] == ["alpha", "gamma"]
-    scored = coll.similarity_search_with_score(questions(spark, ["alpha:0"]), k=3).toPandas().sort_values("rank")
+    assert [t.split(":")[0] for t in hits.sort_values("rank").text] == ["harbour", "quarry"]
+    scored = coll.similarity_search_with_score(questions(spark, ["harbour:0"]), k=3).toPandas().sort_values("rank")
     assert list(scored.distance) == [0.0, 1.0, 2.0]
     assert np.allclose(scored.score, [1.0, 0.292893, -0.414214], atol=1e-6)
     squared = Collection(spark, str(tmp_path), "main", Positional, metric="l2_squared")
-    sq = squared.similarity_search_with_score(questions(spark, ["alpha:0"]), k=3).toPandas().sort_values("rank")
+    sq = squared.similarity_search_with_score(questions(spark, ["harbour:0"]), k=3).toPandas().sort_values("rank")
     assert np.allclose(sq.score, [1.0, 0.292893, -1.828427], atol=1e-6)
-    picks = coll.max_marginal_relevance_search(questions(spark, ["alpha:0"]), k=2, fetch_k=3).toPandas()
-    assert len(picks) == 2 and picks.sort_values("rank").text.iloc[0] == "alpha:0"
+    picks = coll.max_marginal_relevance_search(questions(spark, ["harbour:0"]), k=2, fetch_k=3).toPandas()
+    assert len(picks) == 2 and picks.sort_values("rank").text.iloc[0] == "harbour:0"
 
 
 def test_ids_upsert_delete_and_lifecycle(spark, tmp_path):
@@ -86,21 +86,21 @@ def test_ids_upsert_delete_and_lifecycle(spark, tmp_path):
 
 def test_retrievers(spark, tmp_path):
     coll = Collection.from_texts(spark, main_corpus(spark), str(tmp_path), "ret", Positional)
-    top = coll.as_retriever(k=1).invoke(questions(spark, ["alpha:0"])).collect()
-    assert [r["text"] for r in top] == ["alpha:0"] and json.loads(top[0]["metadata"]) == {"group": "a"}
+    top = coll.as_retriever(k=1).invoke(questions(spark, ["harbour:0"])).collect()
+    assert [r["text"] for r in top] == ["harbour:0"] and json.loads(top[0]["metadata"]) == {"group": "a"}
     flt = coll.as_retriever("filter", k=4, search_kwargs={"filter": {"group": "a"}})
     got = flt.invoke(questions(spark, ["x:0", "y:0"])).toPandas()
     assert len(got) == 4 and set(got.query_id) == {0, 1}
     div = coll.as_retriever("mmr", k=2, search_kwargs={"fetch_k": 3, "lambda_mult": 0.25}).invoke(
-        questions(spark, ["alpha:0"])).toPandas()
+        questions(spark, ["harbour:0"])).toPandas()
     assert len(div) == 2
-    assert coll.as_retriever(k=0).invoke(questions(spark, ["alpha:0"])).count() == 0
+    assert coll.as_retriever(k=0).invoke(questions(spark, ["harbour:0"])).count() == 0
     for bad in [("similarity_score_threshold", {}), ("mmr", {"lambda_mult": 1.5}), ("filter", {}),
                 ("similarity", {"filter": ["source", "faq"]}), ("similarity", {"nope": 1})]:
         with pytest.raises(ValueError):
             coll.as_retriever(bad[0], search_kwargs=bad[1])
     built = Retriever.from_corpus(spark, str(tmp_path), "built", texts=main_corpus(spark), embedder=Positional)
-    assert built.invoke(questions(spark, ["gamma:2"]), k=1).collect()[0]["text"] == "gamma:2"
+    assert built.invoke(questions(spark, ["quarry:2"]), k=1).collect()[0]["text"] == "quarry:2"
     with pytest.raises(ValueError):
         Retriever.from_corpus(spark, str(tmp_path), "never", texts=main_corpus(spark), embedder=None)
     assert Collection(spark, str(tmp_path), "never").records().count() == 0
@@ -164,3 +164,23 @@ def test_cell_index_is_reopened_and_follows_writes(spark, tmp_path, monkeypatch)
         bad = batch([1], 2).withColumn("embedding", F.lit(None).cast("array<float>") if wrong is None else F.array(*map(F.lit, wrong)).cast("array<float>"))
         with pytest.raises(ValueError):
             again.upsert(bad)
+
+
+def test_documents_keep_their_ids_unless_the_call_names_others(spark, tmp_path):
+    docs = spark.createDataFrame([(0, "own", "a:1", '{"page": 7}'), (1, None, "b:2", None)], "pos long, id string, text string, metadata string")
+    coll = Collection.from_documents(spark, docs, str(tmp_path), "docs", Positional)
+    stored = {r["text"]: r for r in coll.records().collect()}
+    assert stored["a:1"]["id"] == "own" and json.loads(stored["a:1"]["metadata"]) == {"page": 7} and stored["b:2"]["id"]
+    named = coll.add_documents(docs, spark.createDataFrame([(0, "called"), (1, "second")], "pos long, id string"))
+    assert dict(named.collect()) == {0: "called", 1: "second"} and coll.records().count() == 4
+    again = Collection(spark, str(tmp_path), "docs", Positional, drop_old=True)
+    assert again.records().count() == 0 and again.add_documents(docs).count() == 2
+
+
+def test_one_id_twice_at_one_position_is_an_error(spark, tmp_path):
+    coll = Collection(spark, str(tmp_path), "twice", Positional)
+    with pytest.raises(ValueError, match="same id"):
+        coll.add_texts(spark.createDataFrame([("a:1", "x"), ("b:2", "x")], "text string, id string"))
+    assert coll.records().count() == 0
+    coll.add_texts(spark.createDataFrame([(0, "a:1", "x"), (1, "b:2", "x")], "pos long, text string, id string"))
+    assert [r["text"] for r in coll.records().collect()] == ["b:2"]

@@ -137,8 +137,10 @@ class Collection:
     def upsert(self, records: DataFrame) -> None:
         """Insert or replace whole records by id; the newest (batch_no, pos) wins.
 
-        Every vector must be finite and as long as those already stored.
+        Every vector must be finite and as long as those already stored, and no id may come twice at one place.
         """
+        if records.groupBy("id", "batch_no", "pos").count().where("count > 1").limit(1).count():
+            raise ValueError("two records have the same id and the same pos; give them different positions")
         vec, length = F.col("embedding"), F.size("embedding")
         new = records.agg(F.min(length).alias("shortest"), F.max(length).alias("longest"),
                           F.bool_or(vec.isNull() | (length == 0) | has_non_finite(vec)).alias("bad")).first()

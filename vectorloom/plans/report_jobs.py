@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorloom.operators import reports
+from vectorloom.operators import reports, snapshots
 from vectorloom.operators.validate import check_query_vectors
 from vectorloom.plans.workspace import Workspace
 from vectorloom.session import materialize, new_run_dir
+from vectorloom.sources.tables import read_table
 
 
 def validate_query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +60,20 @@ def delete_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stored records that carry exactly the same vector under different ids."""
     return reports.duplicate_vector_groups(Workspace(spark, data_dir).records)
+
+
+def collection_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot version in the store's file log: committed, partial or dropped, and which one readers see."""
+    return snapshots.snapshot_history(read_table(spark, data_dir, "snapshot_files"))
+
+
+def snapshot_cleanup(spark: SparkSession, data_dir: str, before: datetime | None = None) -> DataFrame:
+    """Files in the store's log that no reader needs any more, with the reason.
+
+    Versions replaced or left unfinished count from ``before``, by default a week before the log's latest entry.
+    """
+    files = read_table(spark, data_dir, "snapshot_files")
+    if before is None:
+        latest = files.agg(F.max("modified_at")).first()[0]
+        before = (latest or datetime(1970, 1, 8)) - timedelta(days=7)
+    return snapshots.removable_files(files, before)

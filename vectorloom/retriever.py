@@ -80,12 +80,6 @@ class Retriever:
         if self.search_type == "mmr":
             return self.collection.max_marginal_relevance_search(
                 questions, kk, opts.get("fetch_k", DEFAULT_FETCH_K), opts.get("lambda_mult", DEFAULT_LAMBDA), filt)
-        # Every question gets the same first kk matches: at most kk rows, so
-        # they are fetched once and attached to each question as a literal.
-        first = self.collection.filter_search(filt, kk).collect()
-        hits = F.array(*[F.struct(F.lit(r["rank"]).alias("rank"), F.lit(r["id"]).alias("id"),
-                                  F.lit(r["text"]).alias("text"), F.lit(r["metadata"]).alias("metadata"))
-                         for r in first]) if first else F.array().cast(
-            "array<struct<rank:int,id:string,text:string,metadata:string>>")
-        return questions.select("query_id", F.explode(hits).alias("h")).select(
-            "query_id", "h.rank", "h.id", "h.text", "h.metadata")
+        # Every question gets the same first kk matches.
+        return questions.select("query_id").crossJoin(self.collection.filter_search(filt, kk)).select(
+            "query_id", "rank", "id", "text", "metadata")

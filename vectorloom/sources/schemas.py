@@ -73,6 +73,14 @@ ID_LOOKUPS = T.StructType([
 
 # One stored record of a collection.  (batch_no, pos) is the request that
 # wrote it and doubles as insertion order.
+SNAPSHOT_FILES = T.StructType([
+    T.StructField("collection", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("bytes", T.LongType()),
+    T.StructField("modified_at", T.TimestampType()),
+])
+
 RECORD = T.StructType([
     T.StructField("collection", T.StringType()),
     T.StructField("id", T.StringType()),
@@ -86,6 +94,7 @@ RECORD = T.StructType([
 RECORD_COLUMNS = [f.name for f in RECORD.fields]
 
 TABLES = {
+    "snapshot_files": SNAPSHOT_FILES,
     "collections": COLLECTIONS,
     "retriever_configs": RETRIEVER_CONFIGS,
     "doc_feed": DOC_FEED,

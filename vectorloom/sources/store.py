@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorloom.sources.schemas import RECORD, RECORD_COLUMNS
+from vectorloom.sources.schemas import RECORD, RECORD_COLUMNS, SNAPSHOT_FILES
 
 COMMITTED = "_COMMITTED"
 DROPPED = "_DROPPED"
@@ -135,6 +136,18 @@ class CollectionStore:
     def is_dropped(self, name: str) -> bool:
         return self._state(check_name(name))[0] == "dropped"
 
+    def files(self) -> DataFrame:
+        """``collection, version, file_name, bytes, modified_at`` of every file in the snapshot folders, for audits."""
+        rows = []
+        for folder in self._fs.listStatus(self._Path(self.root)) if self._exists(self.root) else []:
+            name = folder.getPath().getName()
+            for version, path in self._versions(name) if folder.isDirectory() and _SAFE.fullmatch(name) else []:
+                for status in self._fs.listStatus(self._Path(path)):
+                    if status.isFile():
+                        at = datetime.fromtimestamp(status.getModificationTime() / 1000)
+                        rows.append((name, version, status.getPath().getName(), status.getLen(), at))
+        return self.spark.createDataFrame(rows, SNAPSHOT_FILES)
+
     # -- writes ----------------------------------------------------------------
     def write(self, records: DataFrame, names: list[str], allow_recreate: bool = False) -> dict[str, str]:
         """Write one new complete snapshot per collection in ``names`` from ``records``.
