@@ -18,21 +18,20 @@ Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[n
 def usable_vectors(vectors: DataFrame, non_zero: bool) -> DataFrame:
     """``vec_id, embedding`` of the rows that can be compared.
 
-    Left out are rows with a null id, null, empty or (``non_zero``) all-zero vectors, those with a null,
-    NaN or infinite component, and those whose length is not the table's most frequent one.
+    Left out are rows with a null id, null, empty or (``non_zero``) all-zero vectors, and those with a null,
+    NaN or infinite component.  Vectors of different lengths can't be compared; each is searched among its own kind.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
     if non_zero:
         good = good.where(F.exists("embedding", lambda x: x != 0))
-    lengths = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return good.where(F.size("embedding") == (lengths["n"] if lengths else 0))
+    return good
 
 
 def search_blocks(vectors: DataFrame, queries: DataFrame, kernel: Kernel, k: int, score_type: str) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's k best rows among the vectors of its parts.
 
-    ``vectors`` has ``part, vec_id, embedding``; ``queries`` has ``part, query_id, embedding``, with one row for
+    ``vectors`` has ``part, vec_id, embedding``, all of one length in a part; ``queries`` has ``part, query_id, embedding``, with one row for
     each part to search.  Every part is cut into blocks of bounded size; a task compares one block of
     vectors with one block of queries and passes on k rows per query.  Ties go to the smaller vec_id.
     """

@@ -144,11 +144,15 @@ def nearest_by_cosine(vectors: DataFrame, query_every: int = 50, k: int = 5, par
 
     The router is trained on at most ``sample`` rows, drawn by a seeded hash of vec_id; every row is then put into its
     most probable part and every query searches its most probable parts, where all rows are compared exactly.
+    Vectors of a rarer length than the most frequent one are compared with all others of their length.
     See ``usable_vectors`` for rows that take no part.  Ties go to the smaller vec_id; a table of one row
     gives no rows.  Rows that repeat a vec_id are one candidate each, except for the query of that id.
     """
     good = materialize(usable_vectors(vectors, non_zero=True), "vectors")
-    drawn = good.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample).toArrow()
+    length = F.size("embedding")
+    common = good.groupBy(length.alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    usual = length == (common["n"] if common else 0)
+    drawn = good.where(usual).orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample).toArrow()
     if not len(drawn):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     router = train_router(matrix(drawn["embedding"]), parts, recall, seed=seed)
@@ -159,7 +163,9 @@ def nearest_by_cosine(vectors: DataFrame, query_every: int = 50, k: int = 5, par
             order = np.argsort(-router.probabilities(np.stack(batch.to_numpy()).astype(float)), axis=1, kind="stable")
             yield pd.Series(list(order[:, :router.probes].astype(np.int32)))
 
-    routed = materialize(good.withColumn("parts", likely("embedding")), "routed-vectors")
+    # The parts of rarer lengths are numbered from -1 down.
+    routed = good.where(usual).withColumn("parts", likely("embedding")).unionByName(good.where(~usual).withColumn("parts", F.array(-length)))
+    routed = materialize(routed, "routed-vectors")
     queries = routed.where(F.col("vec_id") % query_every == 0).dropDuplicates(["vec_id"])
     return search_blocks(
         routed.select(F.col("parts")[0].alias("part"), "vec_id", "embedding"),

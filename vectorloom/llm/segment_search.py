@@ -60,10 +60,10 @@ def top_products(vectors: DataFrame, query_every: int = 20, k: int = 20, scale:
 
     Components become ``floor(scale * x)``, so scores are whole numbers and exact.  All other rows are candidates;
     bounds from ever finer segments rule rows out, and what is left is computed.  Ties go to the smaller vec_id.
-    See ``usable_vectors`` for rows that take no part; an all-zero vector does.
+    See ``usable_vectors`` for rows that take no part; an all-zero vector does.  An empty table gives no rows.
     """
     whole = usable_vectors(vectors, non_zero=False).withColumn(
         "embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")))
-    rows = whole.select(F.lit(0).alias("part"), "vec_id", "embedding")
+    rows = whole.select(F.size("embedding").alias("part"), "vec_id", "embedding")
     queries = rows.where(F.col("vec_id") % query_every == 0).dropDuplicates(["vec_id"])
     return search_blocks(rows, queries.withColumnRenamed("vec_id", "query_id"), largest_products, k, "long")
