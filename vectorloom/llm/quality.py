@@ -90,11 +90,8 @@ def slices(texts: list[bytes], most: int = 256) -> Iterator[tuple[np.ndarray, np
 
 
 def train(texts: list[bytes], labels: np.ndarray, epochs: int = 10, rate: float = 0.01, batch: int = 32,
-          most_chunks: int = 32, seed: int = 0) -> ByteNet:
-    """Fit by Adam on the log loss, every row weighing the same.
-
-    A step sees at most ``most_chunks`` chunks of a text, drawn anew each time.
-    """
+          seed: int = 0) -> ByteNet:
+    """Fit by Adam on the log loss, every row weighing the same and every chunk of it taking part."""
     net, rng = ByteNet.fresh(seed), np.random.default_rng(seed)
     labels = np.asarray(labels, np.float32)
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net.params()]
@@ -104,7 +101,6 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 10, rate: float
         for at in range(0, len(order), batch):
             rows = order[at:at + batch]
             own = [chunked(texts[i]) for i in rows]
-            own = [c if len(c) <= most_chunks else c[rng.choice(len(c), most_chunks, replace=False)] for c in own]
             step += 1
             now = rate * (1 - epoch / epochs)
             for p, g, (m, v) in zip(net.params(), _gradients(net, own, labels[rows]), moments):
@@ -115,25 +111,33 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 10, rate: float
 
 
 def _gradients(net: ByteNet, own: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-    chunks = np.concatenate(own)
     sizes = np.array([len(c) for c in own])
-    owner = np.repeat(np.arange(len(own)), sizes)
-    answers = net.respond(chunks)
-    best = answers.argmax(axis=1)  # chunks x FILTERS
-    pooled = np.maximum(np.take_along_axis(answers, best[:, None], axis=1)[:, 0] + net.bias, 0)
-    mean = np.add.reduceat(pooled, np.r_[0, sizes.cumsum()[:-1]]) / sizes[:, None]
+    owner, chunks = np.repeat(np.arange(len(own)), sizes), np.concatenate(own)
+    # A long text has many chunks; what the filters answer is only held for some at a time.
+    some = [slice(at, at + 256) for at in range(0, len(chunks), 256)]
+    best, pooled = zip(*(_winners(net, chunks[part]) for part in some))
+    mean = np.add.reduceat(np.concatenate(pooled), np.r_[0, sizes.cumsum()[:-1]]) / sizes[:, None]
     score = 1 / (1 + np.exp(-np.clip(mean @ net.weights + net.intercept[0], -50, 50)))
     error = (score - labels) / len(labels)
-    # Only the position that won the pooling passes its share of the error on.
-    share = (error / sizes)[owner][:, None] * net.weights * (pooled > 0)
-    where = best[:, :, None] * STRIDE + np.arange(WIDTH)
-    window = chunks[np.arange(len(chunks))[:, None, None], where]  # chunks x FILTERS x WIDTH
-    seen = net.embedding[window].reshape(len(chunks), FILTERS, -1)
-    filters = np.einsum("cfk,cf->kf", seen, share)
-    back = (share[:, :, None] * net.filters.T).reshape(-1, EMBEDDING)
-    flat = window.ravel()
-    embedding = np.stack([np.bincount(flat, back[:, j], 256) for j in range(EMBEDDING)], axis=1)
-    return [embedding, filters, share.sum(axis=0), mean.T @ error, np.array([error.sum()])]
+    filters, bias, embedding = np.zeros_like(net.filters), np.zeros_like(net.bias), np.zeros_like(net.embedding)
+    for part, won, value in zip(some, best, pooled):
+        # Only the position that won the pooling passes its share of the error on.
+        share = (error / sizes)[owner[part]][:, None] * net.weights * (value > 0)
+        where = won[:, :, None] * STRIDE + np.arange(WIDTH)
+        window = chunks[part][np.arange(len(won))[:, None, None], where]  # chunks x FILTERS x WIDTH
+        seen = net.embedding[window].reshape(len(won), FILTERS, -1)
+        filters += np.einsum("cfk,cf->kf", seen, share)
+        back, flat = (share[:, :, None] * net.filters.T).reshape(-1, EMBEDDING), window.ravel()
+        embedding += np.stack([np.bincount(flat, back[:, j], 256) for j in range(EMBEDDING)], axis=1)
+        bias += share.sum(axis=0)
+    return [embedding, filters, bias, mean.T @ error, np.array([error.sum()])]
+
+
+def _winners(net: ByteNet, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each filter answers most in each chunk, and what."""
+    answers = net.respond(chunks)
+    best = answers.argmax(axis=1)
+    return best, np.maximum(np.take_along_axis(answers, best[:, None], axis=1)[:, 0] + net.bias, 0)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 4000, seed: int = 0) -> ByteNet:
