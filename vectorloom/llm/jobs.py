@@ -75,7 +75,7 @@ def language_rates(documents: DataFrame) -> DataFrame:
     model = mixing.fit_domains(documents.select("text", F.col("lang").alias("domain")))
     rates = mixing.document_rates(documents, model, LANGUAGE_WEIGHTS, least=1.0)
     return rates.withColumn("copies", mixing.whole_copies("rate")).withColumn(
-        "expected", F.map_from_arrays(F.array(*map(F.lit, model.domains)), "expected"))
+        "expected", F.map_from_arrays(F.array(*map(F.lit, model.domains)).cast("array<string>"), "expected"))
 
 
 def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ def _features(texts: list[bytes]) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
+    if not x.shape[1]:
+        return x
     x = np.exp(x - x.max(axis=1, keepdims=True))
     return x / x.sum(axis=1, keepdims=True)
 
@@ -59,19 +61,20 @@ def fit_domains(labelled: DataFrame, rows: int = 2000, seed: int = 0, least: int
     """Train on ``rows`` different rows of ``labelled`` (``text``, ``domain``), drawn by a seeded hash of the text.
 
     Copies of a row count once.  Of every domain, ``least`` rows are drawn in any case, or all if it has fewer.
-    Rows without a domain are left out.  Only this bounded sample reaches the driver.
+    Rows without a domain are left out; if all are, the model knows no domains.  Only this bounded sample reaches the driver.
     """
     order = F.xxhash64(F.lit(seed), "text")
     labelled = labelled.where("domain is not null").select("text", "domain", order.alias("order"))
     # The places in the sample first, so that only texts of the sample leave their tasks.
-    places = labelled.select("order", "domain").distinct()
+    # Written first, so that each task passes on the first rows of a domain only, however common it is.
+    places = materialize(labelled.select("order", "domain").distinct(), "domain-places")
     own = F.row_number().over(Window.partitionBy("domain").orderBy("order"))
     some = places.withColumn("n", own).where(F.col("n") <= least).drop("n")
     places = places.orderBy("order", "domain").limit(rows).union(some).distinct()
     drawn = labelled.join(F.broadcast(places), ["order", "domain"]).groupBy("order", "domain").agg(F.first("text").alias("text"))
     drawn = drawn.toPandas().sort_values(["order", "domain"])
     if drawn.empty:
-        raise ValueError("no row of the labelled table has a domain")
+        return DomainModel([], np.zeros((FEATURES + 1, 0), np.float32))
     return train_domains([encoded(x) for x in drawn["text"]], list(drawn["domain"]))
 
 
@@ -104,17 +107,20 @@ def document_rates(documents: DataFrame, model: DomainModel, weights: dict[str,
     Returns ``doc_id, tokens, expected, rate``.  A domain without weight gets 0; weights are scaled to
     sum 1.  Steps end when they bring totals less than ``tolerance`` of all tokens closer, which is far below what using
     documents a whole number of times adds.  A document without words has no influence and keeps the starting rate, which is ``least`` if that isn't 0.
-    Repeated rows are rated one by one; an empty table gives no rows.
+    Repeated rows are rated one by one; an empty table gives no rows.  If the model knows none of the domains
+    with a weight, there is nothing to balance and every document is used once, or ``least`` times if that is more.
     """
-    if least < 0 or not any(weights.get(d, 0) > 0 for d in model.domains) or min(weights.values()) < 0:
-        raise ValueError("least and weights must be at least 0, and a known domain needs a weight")
+    if least < 0 or min(weights.values()) < 0 or not any(weights.values()):
+        raise ValueError("least and weights must be at least 0, and a domain needs a weight")
     if unknown := sorted(d for d, w in weights.items() if w > 0 and d not in model.domains):
         warnings.warn(f"the model has no domain {', '.join(unknown)}; the other weights are scaled to sum 1", stacklevel=2)
-    share = np.array([weights.get(d, 0.0) for d in model.domains])
-    share = share / share.sum()
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), expected_tokens(model).alias("expected"))
     tokens = F.aggregate("expected", F.lit(0.0), lambda a, x: a + x)
     rows = materialize(rows.withColumn("tokens", tokens), "mixing")
+    share = np.array([weights.get(d, 0.0) for d in model.domains])
+    if not share.sum():
+        return rows.select("doc_id", "text_key", "tokens", "expected", F.lit(float(max(least, 1))).alias("rate"))
+    share = share / share.sum()
 
     n = range(len(model.domains))
     belongs = [F.when(F.col("tokens") > 0, F.col("expected")[d] / F.col("tokens")).otherwise(0.0) for d in n]
