@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1\r\n"
@@ -38,17 +38,17 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000,
         F.octet_length(html).cast("long").alias("size"),
         F.regexp_replace(F.coalesce("url", F.concat(F.lit("urn:page:"), page)), r"[\s\p{Cntrl}]", "%20").alias("uri"),
     )
-    stored = (
-        rows.where(F.col("size") >= revisit_from).groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "uri", "page")).alias("stored"))
-        .where("copies > 1").select(F.col("digest").alias("stored_digest"), "stored")
-    )
-    # Equal rows are counted and numbered from 1; the first of them is the one that is stored.
-    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn(
-        "number", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    rows = rows.join(stored, F.col("digest") == F.col("stored_digest"), "left").withColumn(
-        "revisit", F.col("stored_digest").isNotNull() & ~(
-            F.col("page_id").eqNullSafe(F.col("stored.page_id")) & (F.col("uri") == F.col("stored.uri")) & (F.col("number") == 1)))
+    rows = rows.withColumn("row_key", F.md5(F.concat_ws("|", F.col("page_id").isNull(), "page", "digest", "uri")))
+    # What is stored is decided without the html, which then travels once, to the other rows of its key.
+    narrow = rows.where(F.col("size") >= revisit_from).select("row_key", "digest", "page_id", "uri", "page")
+    stored = narrow.groupBy("digest").agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "uri", "page")).alias("stored"))
+    decided = narrow.distinct().join(stored.where("copies > 1").drop("copies"), "digest").select(
+        F.col("row_key").alias("key"), "stored",
+        (F.col("page_id").eqNullSafe(F.col("stored.page_id")) & (F.col("uri") == F.col("stored.uri"))).alias("is_stored"))
+    # Equal rows are numbered from 1; the first of them is the one that is stored.
+    number = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    rows = rows.join(decided, F.col("row_key") == F.col("key"), "left").withColumn("number", number).withColumn(
+        "revisit", F.col("stored").isNotNull() & ~(F.col("is_stored") & (F.col("number") == 1)))
 
     own = [F.col(c) for c in ("page", "digest", "number", "uri")]
     response_id = _record_id("response", *own)
