@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from vectorloom.llm.hashes import joined
 from vectorloom.session import materialize
 
-CELLS = 1 << 21  # comparisons made at once
-CHUNK_BYTES = 2 << 20  # texts are searched together up to this size
+CELLS = 1 << 18  # comparisons made at once
+CHUNK_BYTES = 1 << 19  # texts are searched together up to this size
 RUNS = "array<struct<start: long, period: long, length: long>>"
 TILE = "row long, low int, boundary long, before int, words binary"
 FRAGMENT = "row long, period long, first long, last long"
@@ -140,14 +139,14 @@ def collapse_runs(documents: DataFrame, min_words: int = 12) -> DataFrame:
     neighbouring fragments become one run.  A null text counts as empty, repeated rows are searched
     one by one, an empty table gives no rows, and columns other than ``doc_id`` and ``text`` are ignored.
     """
-    @F.pandas_udf("text string, busy boolean")
-    def searched(texts: pd.Series) -> pd.DataFrame:
-        plain, busy = [], np.zeros(len(texts), bool)
-        for start, some in _some(texts):
-            plain += [b" ".join(words).decode() for words in some]
-            for tile in promising_tiles(some, min_words):
-                busy[start + tile[0]] = True
-        return pd.DataFrame({"text": plain, "busy": busy})
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, some in _some(text.as_py() for text in batch["text"]):
+                busy = np.zeros(len(some), bool)
+                for tile in promising_tiles(some, min_words):
+                    busy[tile[0]] = True
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(some)), pa.array([b" ".join(words).decode() for words in some], pa.string()),
+                                                  pa.array(busy)], ["doc_id", "text", "busy"])
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,19 +159,23 @@ def collapse_runs(documents: DataFrame, min_words: int = 12) -> DataFrame:
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(t["row"], q, t["boundary"] - b, t["boundary"] + a) for t in batch.to_pylist()
+            found = [(t["row"], q, t["boundary"] - b, t["boundary"] + a) for i in range(len(batch)) for t in batch.slice(i, 1).to_pylist()
                      for q, b, a in solve_tile(np.frombuffer(t["words"], np.int64).tolist(), t["before"], t["low"],
                                                max(2 * t["low"], min_words), min_words)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)], ["row", "period", "first", "last"])
 
-    @F.pandas_udf("string")
-    def shortened(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([text if own is None else collapsed(text.split(" "), own) for text, own in zip(texts, runs)])
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 100):
+                part = batch.slice(start, 100)
+                texts = [collapsed(text.as_py().split(" "), runs.as_py()) for text, runs in zip(part["text"], part["runs"])]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string()), part["runs"]], ["doc_id", "text", "runs"])
 
     tile_type = pa.schema([("row", pa.int64()), ("low", pa.int32()), ("boundary", pa.int64()), ("before", pa.int32()), ("words", pa.binary())])
     # Most texts have no tile worth solving and never leave their task.
-    found = documents.select("doc_id", searched.asNondeterministic()("text").alias("found")).select("doc_id", "found.*")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    found = documents.select("doc_id", "text").mapInArrow(searched, f"doc_id {id_type}, text string, busy boolean")
     busy = materialize(found.where("busy").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "run-texts")
     # A very long text's tiles are dealt to all tasks.
     solved = busy.select("row", "text").mapInArrow(tiles, TILE).repartition("row", "low", "boundary").mapInArrow(fragments, FRAGMENT)
@@ -184,6 +187,6 @@ def collapse_runs(documents: DataFrame, min_words: int = 12) -> DataFrame:
     length = (F.col("last") + F.col("period") - F.col("start")).alias("length")
     runs = stitched.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "period", length))).alias("runs"))
     none = F.array().cast(RUNS)
-    searched_further = busy.join(runs, "row", "left").select(
-        "doc_id", shortened("text", "runs").alias("text"), F.coalesce("runs", none).alias("runs"))
-    return found.where("not busy").select("doc_id", "text", none.alias("runs")).unionByName(searched_further)
+    cut = busy.join(runs, "row", "left").select("doc_id", "text", F.coalesce("runs", none).alias("runs"))
+    return found.where("not busy").select("doc_id", "text", none.alias("runs")).unionByName(
+        cut.mapInArrow(shortened, f"doc_id {id_type}, text string, runs {RUNS}"))
