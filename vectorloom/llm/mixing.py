@@ -68,8 +68,11 @@ def fit_domains(labelled: DataFrame, rows: int = 2000, seed: int = 0, least: int
     # The places in the sample first, so that only texts of the sample leave their tasks.
     # Written first, so that each task passes on the first rows of a domain only, however common it is.
     places = materialize(labelled.select("order", "domain").distinct(), "domain-places")
-    own = F.row_number().over(Window.partitionBy("domain").orderBy("order"))
-    some = places.withColumn("n", own).where(F.col("n") <= least).drop("n")
+    some = places.withColumn("slice", F.pmod("order", F.lit(64)))
+    for within in (["domain", "slice"], ["domain"]):  # a common domain is ranked in slices first
+        own = F.row_number().over(Window.partitionBy(*within).orderBy("order"))
+        some = some.withColumn("n", own).where(F.col("n") <= least).drop("n")
+    some = some.drop("slice")
     places = places.orderBy("order", "domain").limit(rows).union(some).distinct()
     drawn = labelled.join(F.broadcast(places), ["order", "domain"]).groupBy("order", "domain").agg(F.first("text").alias("text"))
     drawn = drawn.toPandas().sort_values(["order", "domain"])
