@@ -29,14 +29,21 @@ class HashingEmbedder:
     sign (+1 when the fifth byte is below 128, else -1); the counts are summed and
     L2-normalised.  No tokens give the zero vector.  Case, amount of white space
     and token order do not change the vector.
+
+    With ``pairs``, every two neighbouring tokens, joined by one space, count as a further token,
+    so that the order of words matters.
     """
 
-    def __init__(self, dim: int = 32):
+    def __init__(self, dim: int = 32, pairs: bool = False):
         self.dim = dim
+        self.pairs = pairs
 
     def embed_query(self, text: str) -> list[float]:
         vec = np.zeros(self.dim, dtype=np.float64)
-        for token in unicodedata.normalize("NFKC", text).lower().split():
+        tokens = unicodedata.normalize("NFKC", text).lower().split()
+        if self.pairs:
+            tokens += [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
+        for token in tokens:
             digest = hashlib.md5(token.encode("utf-8")).digest()
             slot = int.from_bytes(digest[:4], "big") % self.dim
             vec[slot] += 1.0 if digest[4] < 128 else -1.0

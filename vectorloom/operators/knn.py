@@ -85,6 +85,9 @@ def top_k_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chunk_
         if "radius" in qdf:
             parts.append(_within_block(same, stored, with_vectors, chunk_rows))
             continue
+        if "owner" in stored:
+            parts.extend(_owners_in_block(alike, stored, with_vectors) for _, alike in same.groupby("k", sort=False))
+            continue
         same = same.sort_values("k", ascending=False, kind="stable")
         at = 0
         while at < len(same):
@@ -207,6 +210,45 @@ def _within_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool, chun
                   qdf["k"].to_numpy()[i], vecs, with_vectors)
 
 
+def _owners_in_block(qdf: pd.DataFrame, cdf: pd.DataFrame, with_vectors: bool) -> pd.DataFrame:
+    """The k owners with the nearest vectors, each with that vector only, for questions of one k.
+
+    The matrix product tells how far the k-th owner is at most; vectors up to there are measured with the direct formula.
+    """
+    owner, owners = pd.factorize(cdf["owner"])
+    order = np.argsort(owner, kind="stable")
+    cdf, owner = cdf.iloc[order], owner[order]
+    first = np.searchsorted(owner, np.arange(len(owners)))
+    ids, X = cdf["id"].to_numpy(dtype=object), _stack(cdf["vec"].values)
+    id_rank = np.empty(len(ids), dtype=np.int64)
+    id_rank[np.argsort(ids, kind="stable")] = np.arange(len(ids))
+    xn = (X * X).sum(axis=1)
+    k = min(int(qdf["k"].iat[0]), len(owners))
+    rows, pairs = max(1, (CHUNK_CELLS >> 2) // len(ids)), max(1, CHUNK_CELLS // max(X.shape[1], 1))
+    parts = []
+    for start in range(0, len(qdf), rows):
+        asked = qdf.iloc[start:start + rows]
+        Q = _stack(asked["qvec"].values)
+        qn = (Q * Q).sum(axis=1)
+        approx = qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T)
+        limit = np.partition(np.minimum.reduceat(approx, first, axis=1), k - 1, axis=1)[:, k - 1]
+        i, j = np.nonzero(approx <= (limit + 2e-9 * (1.0 + qn + xn.max()))[:, None])
+        dist = np.concatenate([((X[j[at:at + pairs]] - Q[i[at:at + pairs]]) ** 2).sum(axis=1) for at in range(0, len(i), pairs)])
+        dist = np.where(asked["metric"].to_numpy(dtype=object)[i] == "l2_squared", dist, np.sqrt(dist))
+        # Nearest first within each question; of each owner the first vector stays, then of each question the first k.
+        order = np.lexsort((id_rank[j], dist, i))
+        i, j, dist = i[order], j[order], dist[order]
+        _, once = np.unique(i * len(owners) + owner[j], return_index=True)
+        once.sort()
+        i, j, dist = i[once], j[once], dist[once]
+        near = np.arange(len(i)) - np.searchsorted(i, i) < k
+        i, j, dist = i[near], j[near], dist[near]
+        vecs = [np.asarray(v, dtype=np.float32) for v in cdf["vec"].to_numpy()[j]] if with_vectors else []
+        parts.append(_frame(asked, asked["query_id"].to_numpy()[i], asked["collection"].to_numpy(dtype=object)[i], ids[j], dist,
+                            asked["k"].to_numpy()[i], vecs, with_vectors))
+    return pd.concat(parts, ignore_index=True)
+
+
 def _frame(qdf, out_q, out_c, out_id, out_d, out_k, out_v, with_vectors) -> pd.DataFrame:
     """Typed result frame (untyped empty frames do not convert to Arrow)."""
     key_dtype = qdf["query_id"].dtype if "query_id" in qdf else object
@@ -237,11 +279,15 @@ def nearest(
     ``radius`` is given, ``asked long``: only vectors with ``since <= asked < until`` count.
     A question may have several rows, one per candidate group (e.g. one per
     probed cell); answers are merged per ``query_id``.
-    vectors: ``grp, id string, vec array<float>``; ids unique within a group.
+    vectors: ``grp, id string, vec array<float>``; ids unique within a group.  With an ``owner string``, such as the document
+    that a passage is from, only the nearest vector of each owner counts (not along with ``self_id``, ``radius`` or ``asked``).
     Returns ``query_id, collection, rank, id, distance`` (+ ``vec`` when ``with_vectors``);
     a question gets min(k, candidates) rows, none when k <= 0 or its vector is null.
     """
     ranged = "radius" in questions.columns
+    owned = "owner" in vectors.columns
+    if owned and {"self_id", "radius", "asked"} & set(questions.columns):
+        raise ValueError("vectors with owners can't be searched by radius, time or without oneself")
     if ranged:
         questions = questions.withColumn("k", F.lit(2**31 - 1))
     questions = questions.where((F.col("k") > 0) & F.col("qvec").isNotNull())
@@ -272,16 +318,21 @@ def nearest(
         .drop("nqb", "nvb")
     )
     vb = (
-        vectors.where(F.col("vec").isNotNull()).select("grp", "id", "vec", *timed)
+        vectors.where(F.col("vec").isNotNull()).select("grp", "id", "vec", *timed, *(["owner"] if owned else []))
         .join(blocks, "grp")
         .withColumn("vblock", F.pmod(F.xxhash64("id"), F.col("nvb")).cast("int"))
         .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.col("nqb") - 1)))
         .drop("nqb", "nvb")
     )
     schema = _partial_schema(questions.schema["query_id"].dataType, with_vectors)
+    if owned:
+        schema = schema.add("owner", T.StringType())
 
     def kernel(qdf: pd.DataFrame, vdf: pd.DataFrame) -> pd.DataFrame:
-        return top_k_block(qdf, vdf, with_vectors)
+        found = top_k_block(qdf, vdf, with_vectors)
+        if owned:
+            found["owner"] = found["id"].map(dict(zip(vdf["id"], vdf["owner"]))).astype(object)
+        return found
 
     partial = (
         qb.groupBy("grp", "qblock", "vblock")
@@ -289,6 +340,9 @@ def nearest(
         .applyInPandas(kernel, schema)
     )
     by_distance = ["distance", "id"]
+    if owned:
+        best = F.min(F.struct(*by_distance, *(["vec"] if with_vectors else []))).alias("best")
+        partial = partial.groupBy("query_id", "collection", "owner", "k").agg(best).select("query_id", "collection", "k", "best.*")
     if ranged or deepest > WINDOW_K:
         # A question may match a large share of a collection.
         return positions(partial, "query_id", by_distance).where(F.col("rank") <= F.col("k")).drop("k")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vectorloom.functions.embedder import embed_column
+from vectorloom.functions.embedder import HashingEmbedder, embed_column
 from vectorloom.functions.vectors import SQRT2, metric_distance
 from vectorloom.functions.vectors import relevance_score as score_of
 from vectorloom.operators import lookup
+from vectorloom.operators.history import version_key
 from vectorloom.operators.knn import nearest
 from vectorloom.operators.mmr import DEFAULT_FETCH_K, DEFAULT_LAMBDA, mmr
+from vectorloom.operators.passages import passage_table, search_passages
 from vectorloom.operators.search import (
     DEFAULT_K, HIT_COLUMNS, SCORED_COLUMNS, attach_documents, knn, record_vectors, vector_questions,
     where_metadata,
@@ -18,17 +20,18 @@ from vectorloom.operators.search import (
 from vectorloom.operators.ingest import default_embedder
 from vectorloom.plans.workspace import Workspace
 from vectorloom.session import materialize
+from vectorloom.sources.store import CollectionStore
 
 DEFAULT_FILTER = {"source": "faq"}
 
 
-def text_questions(ws: Workspace) -> DataFrame:
+def text_questions(ws: Workspace, embedder=default_embedder) -> DataFrame:
     """Text questions with a listed collection and text, embedded once (written table)."""
     info = ws.info.select("collection", "metric")
     q = ws.inputs.query_texts.where(F.col("query_text").isNotNull()).join(info, "collection")
     embedded = q.select(
         "query_id", "collection", F.col("collection").alias("grp"),
-        embed_column(F.col("query_text"), default_embedder, query_side=True).alias("qvec"),
+        embed_column(F.col("query_text"), embedder, query_side=True).alias("qvec"),
         F.coalesce(F.col("k"), F.lit(DEFAULT_K)).alias("k"), "metric",
     )
     return materialize(embedded, "text-questions")
@@ -67,6 +70,43 @@ def knn_scored_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn(text_questions(ws), ws.text_records, scored=True)
 
 
+def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k documents with the passages nearest to each text question, each with that passage (hits table).
+
+    Passages and their vectors are written first, and questions are answered from that table.
+    """
+    ws = Workspace(spark, data_dir)
+    passages = materialize(passage_table(ws.text_records, default_embedder), "passages")
+    return materialize(search_passages(text_questions(ws), passages), "hits")
+
+
+def pair_embedder() -> HashingEmbedder:
+    return HashingEmbedder(64, pairs=True)
+
+
+def embedder_switch(spark: SparkSession, data_dir: str, embedder=pair_embedder) -> DataFrame:
+    """How a new embedder would change the answer to each text question: the ranks of its records before and after.
+
+    Every collection is written with its new vectors to a store of its own, so readers keep the old one until they switch.
+    """
+    ws = Workspace(spark, data_dir)
+    old = ws.text_records
+    renewed = CollectionStore(spark, f"{ws.store_root}-new-vectors")
+    renewed.write(old.withColumn("embedding", embed_column(F.col("text"), embedder)), ws.writable_names)
+
+    # Requests name the records, so that equal distances go to the one written earlier.
+    key = version_key(F.col("batch_no"), F.col("pos"))
+
+    def ranks(records: DataFrame, with_embedder, name: str) -> DataFrame:
+        vectors = records.select(F.col("collection").alias("grp"), key.alias("id"), F.col("embedding").alias("vec"))
+        return nearest(text_questions(ws, with_embedder), vectors).select("query_id", F.col("id").alias("key"), F.col("rank").alias(name))
+
+    both = ranks(old, default_embedder, "old_rank").join(
+        ranks(renewed.open_all(ws.writable_names), embedder, "new_rank"), ["query_id", "key"], "full")
+    return materialize(both.join(old.select(key.alias("key"), "batch_no", "pos", "id"), "key").select(
+        "query_id", "batch_no", "pos", "id", "old_rank", "new_rank"), "compared-answers")
+
+
 def relevance_score(spark: SparkSession, data_dir: str, query_id: int | None = None) -> DataFrame:
     """Distance and score of every record of one vector question's collection (no top-k cut).
 
