@@ -21,6 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def tokens_of(text: str) -> list[str]:
+    """Tokens of a text: NFKC-normalised, lower-cased and split on Unicode white space."""
+    return unicodedata.normalize("NFKC", text).lower().split()
+
+
+def opening_column(text: Column, n: int) -> Column:
+    """The first ``n`` tokens of each text, joined by spaces; null where it has none."""
+
+    @F.pandas_udf("string")
+    def opening(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: " ".join(tokens_of(t)[:n]) or None, na_action="ignore")
+
+    return opening(text)
+
+
 class HashingEmbedder:
     """Deterministic feature-hashing text embedder (a stand-in for a model).
 
@@ -40,7 +55,7 @@ class HashingEmbedder:
 
     def embed_query(self, text: str) -> list[float]:
         vec = np.zeros(self.dim, dtype=np.float64)
-        tokens = unicodedata.normalize("NFKC", text).lower().split()
+        tokens = tokens_of(text)
         if self.pairs:
             tokens += [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
         for token in tokens:
