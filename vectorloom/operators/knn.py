@@ -264,6 +264,23 @@ def _frame(qdf, out_q, out_c, out_id, out_d, out_k, out_v, with_vectors) -> pd.D
     return pd.DataFrame(data)
 
 
+def paired_blocks(questions: DataFrame, vectors: DataFrame, blocks: DataFrame):
+    """Cogroup every block of a group's questions with every block of its vectors; ``blocks``: ``grp, nqb, nvb`` (their numbers)."""
+    qb = (
+        questions.join(blocks, "grp")
+        .withColumn("qblock", F.pmod(F.xxhash64("query_id"), F.col("nqb")).cast("int"))
+        .withColumn("vblock", F.explode(F.sequence(F.lit(0), F.col("nvb") - 1)))
+        .drop("nqb", "nvb")
+    )
+    vb = (
+        vectors.join(blocks, "grp")
+        .withColumn("vblock", F.pmod(F.xxhash64("id"), F.col("nvb")).cast("int"))
+        .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.col("nqb") - 1)))
+        .drop("nqb", "nvb")
+    )
+    return qb.groupBy("grp", "qblock", "vblock").cogroup(vb.groupBy("grp", "qblock", "vblock"))
+
+
 def nearest(
     questions: DataFrame,
     vectors: DataFrame,
@@ -310,20 +327,8 @@ def nearest(
     q_cols += ["radius"] if ranged else []
     timed = ["since", "until"] if "asked" in questions.columns else []
     q_cols += ["asked"] if timed else []
-    qb = (
-        questions.select(*q_cols)
-        .join(blocks, "grp")
-        .withColumn("qblock", F.pmod(F.xxhash64("query_id"), F.col("nqb")).cast("int"))
-        .withColumn("vblock", F.explode(F.sequence(F.lit(0), F.col("nvb") - 1)))
-        .drop("nqb", "nvb")
-    )
-    vb = (
-        vectors.where(F.col("vec").isNotNull()).select("grp", "id", "vec", *timed, *(["owner"] if owned else []))
-        .join(blocks, "grp")
-        .withColumn("vblock", F.pmod(F.xxhash64("id"), F.col("nvb")).cast("int"))
-        .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.col("nqb") - 1)))
-        .drop("nqb", "nvb")
-    )
+    pairs = paired_blocks(questions.select(*q_cols), vectors.where(F.col("vec").isNotNull()).select(
+        "grp", "id", "vec", *timed, *(["owner"] if owned else [])), blocks)
     schema = _partial_schema(questions.schema["query_id"].dataType, with_vectors)
     if owned:
         schema = schema.add("owner", T.StringType())
@@ -334,11 +339,7 @@ def nearest(
             found["owner"] = found["id"].map(dict(zip(vdf["id"], vdf["owner"]))).astype(object)
         return found
 
-    partial = (
-        qb.groupBy("grp", "qblock", "vblock")
-        .cogroup(vb.groupBy("grp", "qblock", "vblock"))
-        .applyInPandas(kernel, schema)
-    )
+    partial = pairs.applyInPandas(kernel, schema)
     by_distance = ["distance", "id"]
     if owned:
         best = F.min(F.struct(*by_distance, *(["vec"] if with_vectors else []))).alias("best")
