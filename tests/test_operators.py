@@ -80,6 +80,22 @@ def test_join_matching_equals_predicate(spark, records):
     assert got == want
 
 
+def test_matching_broadcasts_filters_only(spark, tmp_path):
+    # What few bytes of Parquet hold can be far too much for one process once it is unpacked.
+    spark.range(100).selectExpr("'c' AS collection", "string(id) AS id", """'{"a": 1, "b": null}' AS metadata""").write.parquet(f"{tmp_path}/r")
+    filters = spark.createDataFrame([(1, "c", '{"a": 1, "b": null}'), (2, "c", '{"a": null}'), (3, "c", "{}")], "fid int, collection string, filter string")
+    matched = match_filters(spark.read.parquet(f"{tmp_path}/r"), filters)
+    node = None
+    for line in matched._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if node is not None and depth <= node:
+            node = None
+        if node is None and "BroadcastExchange" in line:
+            node = depth
+        assert node is None or "FileScan" not in line
+    assert matched.groupBy("fid").count().sort("fid").collect() == [(1, 100), (3, 100)]
+
+
 def test_embedder_laws():
     e = HashingEmbedder(32)
     a = e.embed_query("Hello   World\tagain")
