@@ -2,6 +2,7 @@
 
 import json
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -302,6 +303,18 @@ def test_kernel_matches_brute_force_with_many_ties(chunk, ks):
             assert np.allclose(v, X[ids.index(cid)])
 
 
+def test_kernel_memory_is_bounded():
+    rng = np.random.default_rng(5)
+    qdf = pd.DataFrame({"query_id": range(4096), "collection": "c", "qvec": list(rng.normal(size=(4096, 32))), "k": 20, "metric": "l2"})
+    cdf = pd.DataFrame({"id": [f"v{i:05d}" for i in range(8192)], "vec": list(rng.normal(size=(8192, 32)))})
+    tracemalloc.start()
+    try:
+        assert len(top_k_block(qdf, cdf, False)) == 4096 * 20
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_collection_settings_reasons(spark):
     import datetime as dt
 
