@@ -1,13 +1,15 @@
-"""Resumable batch ingest: one committed state per write batch, restartable at any point.
+"""Resumable batch ingest: the changes of every write batch are committed once, restartable at any point.
 
-The ingest walks the write batches in order.  After batch b the state of
-every collection (upserts with batch_no <= b, then the deletes of batch b)
-is written as its own table in a fresh attempt folder; Spark's ``_SUCCESS``
-marker, written only after all files are in place, marks it complete.  A
-restart picks up the newest complete state and ignores a partial attempt (no
-marker), so records are never lost or doubled and nothing written earlier is
-deleted.  Ids are assigned once, before the first batch, into a written table
-that every run reuses.
+The ingest walks the write batches in order, as many at a time as hold a bounded
+number of requests.  What they write -- per batch and id, the last request -- is
+committed as one table in a fresh attempt folder; Spark's ``_SUCCESS`` marker,
+written only after all files are in place, marks it complete.  A restart goes on
+after the newest complete one and ignores a partial attempt (no marker), so
+records are never lost or doubled and nothing written earlier is deleted.  Once
+all batches are in, their changes and the delete requests are folded into the
+collections' new snapshots, so each request is written twice at most, however many
+batches there are.  Ids are assigned once, before the first batch, into a written
+table that every run reuses.
 """
 
 from __future__ import annotations
@@ -19,9 +21,13 @@ from pyspark.sql import functions as F
 
 from vectorloom.operators.ingest import apply_deletes, latest_versions, valid_deletes, with_ids
 from vectorloom.operators.validate import check_feed, collection_info, safe_name
+from vectorloom.session import materialize
 from vectorloom.sources.schemas import RECORD, RECORD_COLUMNS
 from vectorloom.sources.store import CollectionStore
-from vectorloom.streaming.epochs import complete_attempt
+from vectorloom.streaming.epochs import complete_attempt, complete_epochs, read_epochs, write_epoch
+
+# Batches are committed together up to so many requests; a stop costs at most the work on these.
+COMMIT_ROWS = 1_000_000
 
 
 class ResumableIngest:
@@ -33,59 +39,57 @@ class ResumableIngest:
         self.collections = collections
         self.store = CollectionStore(spark, store_root)
         self.work_dir = work_dir
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(work_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _done(self, folder: str) -> str | None:
-        return complete_attempt(self.spark, folder)
-
-    def _attempt(self, folder: str) -> str:
-        return f"{folder}/attempt={uuid.uuid4().hex}"
-
-    def _state_path(self, batch_no: int) -> str:
-        return f"{self.work_dir}/state/batch={batch_no:020d}"
+        self.changes_dir = f"{work_dir}/changes"
 
     def requests(self) -> DataFrame:
         """Valid upsert requests with their ids, assigned once and reused by every run."""
         folder = f"{self.work_dir}/requests"
-        done = self._done(folder)
+        done = complete_attempt(self.spark, folder)
         if done is None:
             info = collection_info(self.feed, self.collections)
             valid = with_ids(check_feed(self.feed, info).where(F.col("reason").isNull()))
-            done = self._attempt(folder)
-            valid.select("collection", "id", "text", "metadata", "embedding", "batch_no", "pos").dropDuplicates(
-                ["batch_no", "pos"]
-            ).write.parquet(done)
-        return self.spark.read.parquet(done)
+            done = f"{folder}/attempt={uuid.uuid4().hex}"
+            # Ordered by batch, so that a commit reads the files of its own batches only.
+            valid.select(*RECORD_COLUMNS).dropDuplicates(["batch_no", "pos"]).repartitionByRange("batch_no", "pos").write.parquet(done)
+        return self.spark.read.schema(RECORD).parquet(done)
 
-    def batches(self) -> list[int]:
-        """Write numbers of the feed and the delete requests, in order (one row per batch)."""
-        nums = self.feed.select("batch_no").union(self.deletes.select("batch_no")).distinct()
-        return sorted(r["batch_no"] for r in nums.collect())
+    def batches(self) -> list[tuple[int, int]]:
+        """Write numbers of the feed and the delete requests, in order, each with its number of requests."""
+        nums = self.feed.select("batch_no").unionAll(self.deletes.select("batch_no")).groupBy("batch_no").count()
+        return sorted((r["batch_no"], r["count"]) for r in nums.collect())
 
     def run(self, stop_after: int | None = None) -> bool:
         """Ingest until done (True) or until ``stop_after`` batches were committed in this run (False)."""
         requests = self.requests()
-        deletes = valid_deletes(self.deletes, self.collections)
-        batches = self.batches()
-        done = {b: p for b in batches if (p := self._done(self._state_path(b))) is not None}
-        last = max(done) if done else None
-        state = (self.spark.read.schema(RECORD).parquet(done[last]) if last is not None
-                 else self.spark.createDataFrame([], RECORD))
-        committed = 0
-        for b in batches:
-            if last is not None and b <= last:
-                continue
-            if stop_after is not None and committed >= stop_after:
-                return False
-            merged = latest_versions(state.unionByName(requests.where(F.col("batch_no") == b)))
-            nxt = apply_deletes(merged, deletes.where(F.col("batch_no") == b)).select(*RECORD_COLUMNS)
-            path = self._attempt(self._state_path(b))
-            nxt.write.parquet(path)
-            state = self.spark.read.schema(RECORD).parquet(path)
-            committed += 1
+        done = complete_epochs(self.spark, self.changes_dir)
+        pending = [(b, n) for b, n in self.batches() if not done or b > max(done)]
+        for first, last in commits(pending[:stop_after]):
+            written = requests.where(F.col("batch_no").between(first, last))
+            write_epoch(last_of_each_batch(written), self.changes_dir, last)
+        if stop_after is not None and stop_after < len(pending):
+            return False
         names = sorted(r["collection"] for r in
                        self.collections.where(safe_name(F.col("collection"))).select("collection").collect())
-        self.store.write(state, names)
+        current = materialize(latest_versions(read_epochs(self.spark, self.changes_dir, RECORD)), "latest-versions")
+        self.store.write(apply_deletes(current, valid_deletes(self.deletes, self.collections)), names)
         return True
+
+
+def commits(batches: list[tuple[int, int]], most: int | None = None) -> list[tuple[int, int]]:
+    """First and last write number of each commit: neighbouring batches with at most ``most`` requests, or one larger batch."""
+    most = COMMIT_ROWS if most is None else most
+    spans, size = [], 0
+    for b, n in batches:
+        if spans and size + n <= most:
+            spans[-1], size = (spans[-1][0], b), size + n
+        else:
+            spans.append((b, b))
+            size = n
+    return spans
+
+
+def last_of_each_batch(requests: DataFrame) -> DataFrame:
+    """Of the requests of one batch for one id, the last."""
+    return requests.groupBy("batch_no", "collection", "id").agg(
+        F.max(F.struct("pos", "text", "metadata", "embedding")).alias("w")).select(
+        "collection", "id", "w.text", "w.metadata", "w.embedding", "batch_no", "w.pos")
