@@ -210,9 +210,13 @@ def epoch_dir(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch:012d}"
 
 
-def file_streams(spark: SparkSession, feed_dir: str, deletes_dir: str, files_per_trigger: int = 1):
-    """Feed and delete streams over folders of Parquet files (arrival = file order)."""
+def file_streams(spark: SparkSession, feed_dir: str, deletes_dir: str, files_per_trigger: int = 1,
+                 delete_files_per_trigger: int | None = None):
+    """Feed and delete streams over folders of Parquet files (arrival = file order).
+
+    Each micro-batch commits whole snapshots, so it should take all the files that arrive together.
+    """
     feed = spark.readStream.schema(DOC_FEED).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir)
-    deletes = (spark.readStream.schema(DELETE_REQUESTS).option("maxFilesPerTrigger", files_per_trigger)
-               .parquet(deletes_dir))
+    deletes = (spark.readStream.schema(DELETE_REQUESTS)
+               .option("maxFilesPerTrigger", delete_files_per_trigger or files_per_trigger).parquet(deletes_dir))
     return feed, deletes
