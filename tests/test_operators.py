@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vectorloom.functions.embedder import HashingEmbedder, embed_batch, embed_column
-from vectorloom.functions.metadata import filter_predicate, match_filters, parse_object
+from vectorloom.functions.metadata import filter_predicate, match_filters, parse_object, with_terms
 from vectorloom.operators import knn
 from vectorloom.operators.knn import nearest, top_k_block
 from vectorloom.operators.mmr import greedy_picks
@@ -76,6 +76,7 @@ def test_join_matching_equals_predicate(spark, records):
     filters = spark.createDataFrame([(str(i), "c", json.dumps(f)) for i, f in enumerate(FILTERS)],
                                     "fid string, collection string, filter string")
     got = {(r.fid, r.id) for r in match_filters(records, filters).collect()}
+    assert {(r.fid, r.id) for r in match_filters(with_terms(records).drop("metadata"), filters).collect()} == got
     want = {(str(i), str(j)) for i, f in enumerate(FILTERS) for j, m in enumerate(METAS)
             if _python_match(json.loads(m), f)}
     assert got == want
