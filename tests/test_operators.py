@@ -394,3 +394,21 @@ def test_query_vector_reasons(spark):
            for r in check_query_vectors(spark.createDataFrame(rows, QUERY_VECTORS), info).collect()}
     assert got == {1: None, 2: None, 3: "unknown_collection", 4: "null_vector", 5: "bad_length", 6: "bad_length",
                    7: "non_finite", 8: "non_finite"}
+
+
+def test_rounding_never_changes_the_nearest():
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=8) * 100
+    for scale in (1e-4, 1.0, 1e17):  # far closer than single precision tells apart, and too long for it
+        vectors = (base + rng.normal(size=(500, 8)) * 1e-2) * scale
+        vectors[::50] *= 1000
+        questions = vectors[:40] + rng.normal(size=(40, 8)) * 1e-3 * scale
+        cdf = pd.DataFrame({"id": [f"{i:03d}" for i in range(500)], "vec": list(vectors)})
+        qdf = pd.DataFrame({"query_id": range(40), "collection": "a", "qvec": list(questions), "k": np.int32(7), "metric": "l2"})
+        exact = np.sqrt(((vectors[None] - questions[:, None]) ** 2).sum(axis=2))
+        want = np.argsort(exact, axis=1, kind="stable")[:, :7]
+        for chunk in (64, 8192):
+            out = top_k_block(qdf, cdf, False, chunk_rows=chunk)
+            assert np.array_equal(out.sort_values(["query_id", "distance", "id"])["id"].astype(int).to_numpy().reshape(40, 7), want)
+            near = top_k_block(qdf.assign(radius=np.sort(exact, axis=1)[:, 6]), cdf, False, chunk_rows=chunk)
+            assert set(zip(near["query_id"], near["id"].astype(int))) == {(q, j) for q in range(40) for j in want[q]}
