@@ -98,6 +98,19 @@ def test_matching_broadcasts_filters_only(spark, tmp_path):
     assert matched.groupBy("fid").count().sort("fid").collect() == [(1, 100), (3, 100)]
 
 
+def test_matching_few_filters_shuffles_no_records(spark, tmp_path):
+    spark.range(100).selectExpr("'c' AS collection", "string(id) AS id", """'{"a": 1, "b": 2}' AS metadata""").write.parquet(f"{tmp_path}/r")
+    filters = spark.createDataFrame([(1, "c", '{"a": 1, "b": 2}'), (2, "c", '{"a": 1, "b": 3}'), (3, "c", '{"b": 2, "c": null}')],
+                                    "fid int, collection string, filter string")
+    matched = match_filters(spark.read.parquet(f"{tmp_path}/r"), filters)
+    above = []
+    for line in matched._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [node for node in above if node[0] < depth] + [(depth, line)]
+        assert "FileScan" not in line or not any("Exchange hashpartitioning" in text for _, text in above)
+    assert matched.groupBy("fid").count().sort("fid").collect() == [(1, 100), (3, 100)]
+
+
 def test_embedder_laws():
     e = HashingEmbedder(32)
     a = e.embed_query("Hello   World\tagain")
